@@ -14,25 +14,28 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, not $: in Java regular expressions $ also matches before
+# a final line break, and a trailing line break must fail the parse.
+
 # An optionally signed run of ASCII digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction (or
 # a fraction alone), optional signed exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Double fields of the bureau export also carry the special values Spark's CSV
 # writer produces for NaN and infinities.
 EXPORT_DOUBLE_PATTERN = (
-    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    r"|^NaN$|^[+-]?Infinity$|^[+-]?Inf$"
+    r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+    r"|^NaN\z|^[+-]?Infinity\z|^[+-]?Inf\z"
 )
 
 DECIMAL_TYPE = "decimal(38,18)"
 
 
 @lru_cache(maxsize=1)
-def _unicode_digit_map() -> tuple[str, str]:
+def unicode_digit_map() -> tuple[str, str]:
     """Every non-ASCII Unicode decimal digit and its ASCII equivalent.
 
     Derived from the Unicode database (general category Nd) rather than
@@ -49,7 +52,7 @@ def _unicode_digit_map() -> tuple[str, str]:
 
 def ascii_digits(col: Column) -> Column:
     """Replace every Unicode decimal digit (e.g. full-width) by its ASCII digit."""
-    source, target = _unicode_digit_map()
+    source, target = unicode_digit_map()
     return F.translate(col, source, target)
 
 

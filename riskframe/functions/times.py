@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.schema import LEGACY_ZONE_OFFSETS
 
-_RECORD_TIME_REGEX = r"^\S+ (\S+) (\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})$"
+_RECORD_TIME_REGEX = r"^\S+ (\S+) (\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})\z"
 
 
 def utc_wall_clock(ts: Column) -> Column:
