@@ -51,9 +51,12 @@ def unicode_digit_map() -> tuple[str, str]:
 
 
 def ascii_digits(col: Column) -> Column:
-    """Replace every Unicode decimal digit (e.g. full-width) by its ASCII digit."""
+    """Replace every Unicode decimal digit (e.g. full-width) by its ASCII digit.
+
+    Pure ASCII text, the common case, skips the translation.
+    """
     source, target = unicode_digit_map()
-    return F.translate(col, source, target)
+    return F.when(F.octet_length(col) == F.length(col), col).otherwise(F.translate(col, source, target))
 
 
 def strict_int(text: Column, unicode_digits: bool = True) -> Column:

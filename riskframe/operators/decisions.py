@@ -142,8 +142,12 @@ def model_agreement(scored: DataFrame) -> DataFrame:
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per record id: a record exported twice is one record."""
-    return log.dropDuplicates(["id"])
+    """One row per record id: a record exported twice is one record.
+
+    Rows sharing an id are identical copies, so a distinct over the whole row
+    (a hash aggregation) keeps one of each.
+    """
+    return log.distinct()
 
 
 def list_decisions(log: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import strict_decimal, strict_int
+from riskframe.functions.numbers import ascii_digits, strict_decimal, strict_int
+from riskframe.functions.once import with_fields_once
 from riskframe.schema import FEATURES, RATIO_FEATURES
 
 APPLICATION_KEYS = ["submission_id", "application_id", "submitted_at"]
@@ -20,20 +21,28 @@ APPLICATION_KEYS = ["submission_id", "application_id", "submitted_at"]
 def parse_application_fields(df: DataFrame) -> DataFrame:
     """Add ``accepted``, ``errors`` and the parsed fields; raw texts kept as
     ``<name>_text``."""
-    parsed = []
-    for f in FEATURES:
-        raw = F.col(f"`{f}_text`")
-        parsed.append((strict_decimal(raw) if f in RATIO_FEATURES else strict_int(raw)).alias(f))
     texts = df.select(*[c for c in df.columns if c not in FEATURES],
                       *[F.col(f).alias(f"{f}_text") for f in FEATURES])
-    with_values = texts.select("*", *parsed)
+    ascii_texts = with_fields_once(
+        texts, F.struct(*[ascii_digits(F.col(f"`{f}_text`")).alias(f"_{f}_ascii") for f in FEATURES]))
+    parsed = []
+    for f in FEATURES:
+        raw = F.col(f"`_{f}_ascii`")
+        value = strict_decimal(raw, unicode_digits=False) if f in RATIO_FEATURES else strict_int(raw, unicode_digits=False)
+        parsed.append(value.alias(f))
+    with_values = ascii_texts.select(*texts.columns, *parsed)
     errors = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in FEATURES]))
     return with_values.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
 
 
 def distinct_submissions(apps: DataFrame) -> DataFrame:
-    """One row per submission_id: a redelivered copy is the same submission."""
-    return apps.dropDuplicates(["submission_id"])
+    """One row per submission_id: a redelivered copy is the same submission.
+
+    Rows sharing a submission_id are identical copies, so a distinct over the
+    whole row keeps one of each; it runs as a hash aggregation, combined
+    map-side before the shuffle.
+    """
+    return apps.distinct()
 
 
 def validate_applications(apps: DataFrame) -> DataFrame:

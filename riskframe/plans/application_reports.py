@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,13 @@ def run_scoring_job(applications: DataFrame, logistic: PipelineModel, forest: Pi
     and write them to ``output_dir/scored``; returns the scored table read back.
     """
     spark = applications.sparkSession
-    validated = validate.validate_applications(applications)
-    validate.rejected_submissions(validated).write.mode("errorifexists").parquet(f"{output_dir}/rejected")
-    scoring.score_validated(validated, logistic, forest).write.mode("errorifexists").parquet(f"{output_dir}/scored")
+    validated = validate.validate_applications(applications).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        validate.rejected_submissions(validated).write.mode("errorifexists").parquet(f"{output_dir}/rejected")
+        scoring.score_validated(validated, logistic, forest).write.mode("errorifexists").parquet(
+            f"{output_dir}/scored")
+    finally:
+        validated.unpersist()
     return spark.read.parquet(f"{output_dir}/scored").select(*scoring.SCORED_COLUMNS)
 
 

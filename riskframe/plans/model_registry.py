@@ -7,6 +7,7 @@ current content of the borrowers table; later jobs load the saved copies.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,11 @@ def train_and_save(spark: SparkSession, folder: str, kind: str = "full") -> tupl
         train, _, _ = holdout_sides(load_table(spark, folder, "borrowers"))
     else:
         raise ValueError(f"unknown model set {kind}")
-    logistic, forest = train_logistic(train), train_forest(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        logistic, forest = train_logistic(train), train_forest(train)
+    finally:
+        train.unpersist()
     base = _model_dir(spark, folder, kind)
     save_model(logistic, f"{base}/logistic")
     save_model(forest, f"{base}/forest")
