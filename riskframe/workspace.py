@@ -53,8 +53,13 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename one path.  On a checksummed file system (the local one) the
+    rename goes through the raw file system, so no checksum file follows the
+    data to its new name."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
+    if fs.getClass().getName().endswith("LocalFileSystem"):
+        fs = fs.getRawFileSystem()
     if not fs.rename(src, dst):
         raise OSError(f"could not rename {source} to {target}")
 
