@@ -52,14 +52,16 @@ def forest_pipeline(**overrides) -> Pipeline:
 
 
 def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    labels = train.select("Target").distinct().count()
-    if labels < 2:
-        raise ValueError("training needs both classes of Target")
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit on a persisted copy of ``train``; the class check fills the cache."""
+    already = train.storageLevel.useMemory or train.storageLevel.useDisk
+    cached = train if already else train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if cached.select("Target").distinct().count() < 2:
+            raise ValueError("training needs both classes of Target")
         return pipeline.fit(cached)
     finally:
-        cached.unpersist()
+        if not already:
+            cached.unpersist()
 
 
 def train_logistic(train: DataFrame, **overrides) -> PipelineModel:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators import decisions, scoring, validate
 from riskframe.plans.model_registry import scoring_models
@@ -39,6 +40,22 @@ def run_scoring_job(applications: DataFrame, logistic: PipelineModel, forest: Pi
     return spark.read.parquet(f"{output_dir}/scored").select(*scoring.SCORED_COLUMNS)
 
 
+def write_scored_and_status(spark: SparkSession, folder: str, output_dir: str) -> tuple[str, str]:
+    """Validate the applications once, then write the scored accepted
+    submissions and each application's validation status (whether it has an
+    accepted submission).  Returns the two table paths."""
+    logistic, forest = scoring_models(spark, folder)
+    validated = _validated(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    scored_path, status_path = f"{output_dir}/scored", f"{output_dir}/status"
+    try:
+        scoring.score_validated(validated, logistic, forest).write.parquet(scored_path)
+        (validated.groupBy("application_id").agg(F.max(F.col("accepted").cast("int")).cast("boolean").alias("accepted"))
+         .write.parquet(status_path))
+    finally:
+        validated.unpersist()
+    return scored_path, status_path
+
+
 def validate_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct submission with its parsed fields and failing fields."""
     return validate.validation_report(_validated(spark, folder))

@@ -172,6 +172,17 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.feature_auc(_clean(spark, folder), FEATURES)
 
 
+def read_borrowers_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The export lines read under the fixed schema: the typed rows kept, with
+    the line id as row key."""
+    return read_borrower_lines(load_table(spark, folder, "borrower_lines"), keep=("line_id",))
+
+
+def drop_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows read from the export without their record number."""
+    return cleaning.drop_index(read_borrowers_csv(spark, folder))
+
+
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines the reader drops, with the reason and first bad field."""
     return malformed_lines(load_table(spark, folder, "borrower_lines"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import decisions, validate
-from riskframe.plans.application_reports import scored_applications
+from riskframe.plans.application_reports import scored_applications, write_scored_and_status
 from riskframe.sources.decision_log import append_decisions as append_to_log
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log
 from riskframe.sources.tables import load_table
@@ -41,6 +41,9 @@ def record_decisions_job(reviews: DataFrame, validated: DataFrame, scored: DataF
     """The decision job: validate reviews, quarantine rejected and unmatched
     ones under ``quarantine_dir/<kind>/run=<run_tag>``, build records and add
     to the log only those whose id it does not hold yet.
+
+    ``validated`` holds (application_id, accepted) per submission or per
+    application; ``scored`` the scored accepted submissions.
     """
     validate.rejected_reviews(reviews).withColumn("run", F.lit(run_tag)).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{quarantine_dir}/rejected")
@@ -52,11 +55,9 @@ def record_decisions_job(reviews: DataFrame, validated: DataFrame, scored: DataF
 def record_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """The whole decision job over an empty log; returns the log."""
     work = fresh_dir(spark, "record-decisions")
-    validated = validate.validate_applications(load_table(spark, folder, "applications"))
-    scored = scored_applications(spark, folder)
-    scored.write.parquet(f"{work}/scored")
-    record_decisions_job(load_table(spark, folder, "reviews"), validated, spark.read.parquet(f"{work}/scored"),
-                         f"{work}/log", f"{work}/quarantine", "1")
+    scored_path, status_path = write_scored_and_status(spark, folder, work)
+    record_decisions_job(load_table(spark, folder, "reviews"), spark.read.parquet(status_path),
+                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine", "1")
     return read_decision_log(spark, f"{work}/log")
 
 
@@ -66,12 +67,8 @@ def stream_record_decisions(spark: SparkSession, folder: str) -> DataFrame:
     from riskframe.streaming.decision_stream import DecisionStream
 
     work = fresh_dir(spark, "decision-stream")
-    scored = scored_applications(spark, folder)
-    scored.write.parquet(f"{work}/scored")
-    validated = validate.validate_applications(load_table(spark, folder, "applications"))
-    validated.select("application_id", "accepted").write.parquet(f"{work}/validated")
-    stream = DecisionStream(spark, folder, f"{work}/scored", f"{work}/validated", work,
-                            file_pattern="reviews.parquet")
+    scored_path, status_path = write_scored_and_status(spark, folder, work)
+    stream = DecisionStream(spark, folder, scored_path, status_path, work, file_pattern="reviews.parquet")
     stream.run_available()
     stream.run_available()
     return stream.log()
