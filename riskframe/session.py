@@ -2,7 +2,9 @@
 
 Jobs do not create sessions; callers own them.  This helper gives the
 settings the jobs rely on: adaptive execution with skew-join splitting (hot
-application ids), UTC session time, and no web UI.
+application ids), UTC session time, streaming state in RocksDB (the scoring
+stream's de-duplication state grows with the number of submissions, so it
+must not live in executor heap), and no web UI.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
