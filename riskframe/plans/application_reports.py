@@ -7,7 +7,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import decisions, scoring, validate
+from riskframe.operators import decisions, monitoring, scoring, validate
+from riskframe.operators.clean import clean_borrowers
+from riskframe.schema import FEATURES
 from riskframe.plans.model_registry import scoring_models
 from riskframe.sources.tables import load_table
 from riskframe.workspace import fresh_dir
@@ -56,6 +58,14 @@ def write_scored_and_status(spark: SparkSession, folder: str, output_dir: str) -
     return scored_path, status_path
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability of each feature: the cleaned training borrowers
+    against the accepted applications, over ten training-quantile bins."""
+    reference = clean_borrowers(load_table(spark, folder, "borrowers"))
+    current = validate.accepted_submissions(_validated(spark, folder))
+    return monitoring.population_stability(reference, current, list(FEATURES))
+
+
 def validate_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct submission with its parsed fields and failing fields."""
     return validate.validation_report(_validated(spark, folder))
