@@ -52,16 +52,18 @@ def forest_pipeline(**overrides) -> Pipeline:
 
 
 def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit on a persisted copy of ``train``; the class check fills the cache."""
+    """Fit on a persisted copy of ``train``; both classes must be present
+    (checked from the fitted label index, without a pass of its own)."""
     already = train.storageLevel.useMemory or train.storageLevel.useDisk
     cached = train if already else train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if cached.select("Target").distinct().count() < 2:
-            raise ValueError("training needs both classes of Target")
-        return pipeline.fit(cached)
+        model = pipeline.fit(cached)
     finally:
         if not already:
             cached.unpersist()
+    if len(model.stages[1].labels) < 2:
+        raise ValueError("training needs both classes of Target")
+    return model
 
 
 def train_logistic(train: DataFrame, **overrides) -> PipelineModel:

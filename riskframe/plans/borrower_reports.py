@@ -156,7 +156,7 @@ def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per side and label under the holdout protocol."""
-    train, test, _ = holdout_sides(_borrowers(spark, folder))
+    train, test, _, _ = holdout_sides(_borrowers(spark, folder))
     both = train.select(F.lit("train").alias("side"), "Target").unionByName(
         test.select(F.lit("test").alias("side"), "Target"))
     return both.groupBy("side", "Target").agg(F.count(F.lit(1)).alias("rows"))

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.clean import BorrowerCleaner, clean_borrowers, rename_columns
+from riskframe.operators.clean import BorrowerCleaner, BorrowerCleanerModel, clean_borrowers, rename_columns
 from riskframe.operators.models import train_forest, train_logistic
 from riskframe.operators.sampling import (
     DEFAULT_SEED,
@@ -32,19 +32,30 @@ def training_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_sides(raw: DataFrame, key: str = "row_id", seed: int = DEFAULT_SEED,
-                  test_fraction: float = DEFAULT_TEST_FRACTION):
+                  test_fraction: float = DEFAULT_TEST_FRACTION, cleaner: BorrowerCleanerModel | None = None):
     """Holdout protocol over a renamed, uncleaned table.
 
     Split by key first; fill values and the replication factor come from the
     training side only; the test side is cleaned with the training fills and
-    never upsampled.  Returns (train, test, k).
+    never upsampled.  A cleaner already fitted on the same training side may
+    be passed in.  Returns (train, test, k, cleaner).
     """
     renamed = rename_columns(raw)
     train_raw, test_raw = split_train_test(renamed, key, seed, test_fraction)
-    cleaner = BorrowerCleaner().fit(train_raw)
+    cleaner = cleaner or BorrowerCleaner().fit(train_raw)
     train_clean = cleaner.transform(train_raw)
     k = replication_factor(train_clean)
-    return upsample_minority(train_clean, k), cleaner.transform(test_raw), k
+    return upsample_minority(train_clean, k), cleaner.transform(test_raw), k, cleaner
+
+
+def holdout_test_side(spark: SparkSession, folder: str) -> DataFrame:
+    """The holdout test side cleaned with the training fills saved next to the
+    holdout models (fitting them first if needed)."""
+    scoring_models(spark, folder, kind="holdout")
+    cleaner = BorrowerCleanerModel.load(f"{_model_dir(spark, folder, 'holdout')}/cleaner")
+    renamed = rename_columns(load_table(spark, folder, "borrowers"))
+    _, test_raw = split_train_test(renamed)
+    return cleaner.transform(test_raw)
 
 
 def _model_dir(spark: SparkSession, folder: str, kind: str) -> str:
@@ -53,7 +64,9 @@ def _model_dir(spark: SparkSession, folder: str, kind: str) -> str:
 
 
 def _saved(spark: SparkSession, base: str) -> bool:
-    return all(path_exists(spark, f"{base}/{m}/metadata/_SUCCESS") for m in ("logistic", "forest"))
+    parts = ("logistic", "forest", "cleaner") if base.rsplit("/", 1)[-1].startswith("holdout-") \
+        else ("logistic", "forest")
+    return all(path_exists(spark, f"{base}/{m}/metadata/_SUCCESS") for m in parts)
 
 
 def train_and_save(spark: SparkSession, folder: str, kind: str = "full") -> tuple[PipelineModel, PipelineModel]:
@@ -61,7 +74,7 @@ def train_and_save(spark: SparkSession, folder: str, kind: str = "full") -> tupl
     if kind == "full":
         train = training_table(spark, folder)
     elif kind == "holdout":
-        train, _, _ = holdout_sides(load_table(spark, folder, "borrowers"))
+        train, _, _, cleaner = holdout_sides(load_table(spark, folder, "borrowers"))
     else:
         raise ValueError(f"unknown model set {kind}")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,6 +83,8 @@ def train_and_save(spark: SparkSession, folder: str, kind: str = "full") -> tupl
     finally:
         train.unpersist()
     base = _model_dir(spark, folder, kind)
+    if kind == "holdout":
+        cleaner.write().overwrite().save(f"{base}/cleaner")
     save_model(logistic, f"{base}/logistic")
     save_model(forest, f"{base}/forest")
     return logistic, forest
