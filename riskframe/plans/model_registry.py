@@ -20,7 +20,7 @@ from riskframe.operators.sampling import (
     split_train_test,
     upsample_minority,
 )
-from riskframe.sources.model_store import load_model, save_model
+from riskframe.sources.model_store import load_model_once, save_model
 from riskframe.sources.tables import load_table, table_path
 from riskframe.workspace import fingerprint, path_exists, work_root
 
@@ -100,4 +100,4 @@ def scoring_models(spark: SparkSession, folder: str, kind: str = "full") -> tupl
     base = _model_dir(spark, folder, kind)
     if not _saved(spark, base):
         train_and_save(spark, folder, kind)
-    return load_model(f"{base}/logistic"), load_model(f"{base}/forest")
+    return load_model_once(spark, f"{base}/logistic"), load_model_once(spark, f"{base}/forest")

@@ -1,8 +1,20 @@
-"""Saving and loading fitted scoring pipelines."""
+"""Saving and loading fitted scoring pipelines.
+
+Loading a pipeline reads its metadata and stage data with several small Spark
+jobs.  ``load_model_once`` keeps loaded pipelines in this process, keyed by
+the saved folder's path and a fingerprint of its content (size, file count,
+modification time), so a long-lived session loads each saved model once and
+a model saved again over the same path is reloaded.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from riskframe.workspace import fingerprint
+
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -14,3 +26,16 @@ def save_model(model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline; a missing or unreadable model raises."""
     return PipelineModel.load(path)
+
+
+def load_model_once(spark: SparkSession, path: str) -> PipelineModel:
+    """Load a saved pipeline, reusing this process's copy while the saved
+    files are unchanged."""
+    key = (path, fingerprint(spark, path))
+    model = _LOADED.get(key)
+    if model is None:
+        model = load_model(path)
+        for stale in [k for k in _LOADED if k[0] == path]:
+            del _LOADED[stale]
+        _LOADED[key] = model
+    return model
