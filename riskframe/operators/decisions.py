@@ -39,10 +39,13 @@ def latest_submissions(scored: DataFrame) -> DataFrame:
 def build_decisions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
     """One record per accepted review whose application has a scored submission.
 
+    Only submissions of reviewed applications are reduced to their latest, so
+    a small batch of reviews does not aggregate the whole scored table.
     ``decided_at`` falls back to the job's run time when it is null.
     """
     accepted = reviews.where(F.col("comments").isNotNull())
-    matched = accepted.join(latest_submissions(scored), "application_id", "inner")
+    reviewed = scored.join(accepted.select("application_id").distinct(), "application_id", "left_semi")
+    matched = accepted.join(latest_submissions(reviewed), "application_id", "inner")
     decided = F.coalesce(F.col("decided_at"), F.current_timestamp())
     return matched.select(
         stable_record_id(F.col("review_id")).alias("id"),
@@ -59,8 +62,10 @@ def build_decisions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
 def unmatched_reviews(reviews: DataFrame, validated: DataFrame) -> DataFrame:
     """Accepted reviews whose application has no accepted submission, with the
     reason: 'unknown_application' or 'no_valid_submission'."""
-    status = validated.groupBy("application_id").agg(F.max(F.col("accepted").cast("int")).alias("_ok"))
-    joined = reviews.where(F.col("comments").isNotNull()).join(status, "application_id", "left")
+    commented = reviews.where(F.col("comments").isNotNull())
+    reviewed = validated.join(commented.select("application_id").distinct(), "application_id", "left_semi")
+    status = reviewed.groupBy("application_id").agg(F.max(F.col("accepted").cast("int")).alias("_ok"))
+    joined = commented.join(status, "application_id", "left")
     return joined.where(F.col("_ok").isNull() | (F.col("_ok") == 0)).select(
         "review_id", "application_id",
         F.when(F.col("_ok").isNull(), "unknown_application").otherwise("no_valid_submission").alias("reason"),
