@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.schema import DECISION_RECORD_COLUMNS, DECISION_RECORD_SCHEMA
 from riskframe.workspace import path_exists
