@@ -51,9 +51,18 @@ def forest_pipeline(**overrides) -> Pipeline:
                             RandomForestClassifier(featuresCol="features", labelCol="label", **settings)])
 
 
-def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+def _fit(pipeline: Pipeline, train: DataFrame, spread: bool = False) -> PipelineModel:
     """Fit on a persisted copy of ``train``; both classes must be present
-    (checked from the fitted label index, without a pass of its own)."""
+    (checked from the fitted label index, without a pass of its own).
+
+    With ``spread``, an input with fewer partitions than the cluster's default
+    parallelism is first spread over that many, so every core works on each
+    pass; a large input already has enough partitions and is not moved.
+    """
+    if spread:
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        if train.rdd.getNumPartitions() < cores:
+            train = train.repartition(cores)
     already = train.storageLevel.useMemory or train.storageLevel.useDisk
     cached = train if already else train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -72,8 +81,13 @@ def train_logistic(train: DataFrame, **overrides) -> PipelineModel:
 
 
 def train_forest(train: DataFrame, **overrides) -> PipelineModel:
-    """Fit the forest pipeline on a clean (rebalanced) table."""
-    return _fit(forest_pipeline(**overrides), train)
+    """Fit the forest pipeline on a clean (rebalanced) table.
+
+    Each tree level is a heavy pass (binning and split statistics), so the
+    input is spread over all cores first; the regression's many light passes
+    gain nothing from that and keep their input as it is.
+    """
+    return _fit(forest_pipeline(**overrides), train, spread=True)
 
 
 def score_with(model: PipelineModel, df: DataFrame, name: str, threshold: float) -> DataFrame:
