@@ -12,14 +12,31 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from riskframe.workspace import fingerprint
+from riskframe.workspace import fingerprint, path_exists
 
 _LOADED: dict[tuple[str, str], PipelineModel] = {}
 
 
+def _is_saved_pipeline(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a saved pipeline model (its metadata names it)."""
+    if not path_exists(spark, f"{path}/metadata"):
+        return False
+    try:
+        meta = spark.read.text(f"{path}/metadata").first()
+    except Exception:
+        return False
+    return meta is not None and "PipelineModel" in meta[0]
+
+
 def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline with its preparation stages, replacing any
-    earlier save at ``path``."""
+    """Save a fitted pipeline with its preparation stages.
+
+    An earlier saved pipeline at ``path`` is replaced; any other existing
+    content at ``path`` is left alone and the save fails.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None and path_exists(spark, path) and not _is_saved_pipeline(spark, path):
+        raise FileExistsError(f"{path} exists and is not a saved model; not replacing it")
     model.write().overwrite().save(path)
 
 

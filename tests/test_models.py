@@ -1,5 +1,6 @@
 """Models, exact AUC and scoring plans."""
 
+import os
 import random
 
 import pytest
@@ -76,6 +77,12 @@ def test_train_score_save_and_reload(spark, scratch):
     again = models.score_with(load_model(f"{scratch}/lr"), df, "x", 0.45)
     joined = scored.join(again.select("row_id", "x_probability"), "row_id")
     assert joined.where(F.abs(F.col("lr_probability") - F.col("x_probability")) > 1e-12).count() == 0
+    os.makedirs(f"{scratch}/data")
+    with open(f"{scratch}/data/keep.txt", "w") as fh:
+        fh.write("not a model")
+    with pytest.raises(FileExistsError):
+        save_model(lr, f"{scratch}/data")
+    assert os.path.exists(f"{scratch}/data/keep.txt")
     importances = [v for _, v in models.forest_importances(rf)]
     assert min(importances) >= 0 and sum(importances) == pytest.approx(1.0)
 
