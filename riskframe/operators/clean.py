@@ -105,23 +105,33 @@ def dependents_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def _fill_statistics(df: DataFrame) -> list[Column]:
+    """The three statistics behind the fills, as aggregate expressions."""
+    age, income, dep = F.col("Age"), F.col("MonthlyIncome"), F.col("Dependents")
+    return [
+        F.avg(F.when(age >= MIN_VALID_AGE, age)).alias("age"),
+        F.avg(income).alias("income"),
+        lower_median(dep).alias("dependents"),
+    ]
+
+
+# Column each statistic fills, and the error raised when it is undefined.
+_FILL_COLUMNS = {"age": "Age", "income": "MonthlyIncome", "dependents": "Dependents"}
+
+
+def _undefined(column: str) -> str:
+    return f"cannot compute the fill value of {column}: no qualifying value"
+
+
 def fill_value_stats(df: DataFrame) -> DataFrame:
     """One row with ``age_fill``, ``income_fill`` and ``dependents_fill``,
-    computed together in a single aggregation over a renamed borrower table."""
-    age, income, dep = F.col("Age"), F.col("MonthlyIncome"), F.col("Dependents")
-    stats = df.agg(
-        F.avg(F.when(age >= MIN_VALID_AGE, age)).alias("age_mean"),
-        F.avg(income).alias("income_mean"),
-        lower_median(dep).alias("dependents_median"),
-    )
-    return stats.select(
-        _fail_if(F.col("age_mean").isNull(), "cannot compute the Age fill: no Age of 14 or over",
-                 F.col("age_mean").cast("int")).alias("age_fill"),
-        _fail_if(F.col("income_mean").isNull(), "cannot compute the MonthlyIncome fill: every MonthlyIncome is null",
-                 F.col("income_mean").cast("int")).alias("income_fill"),
-        _fail_if(F.col("dependents_median").isNull(), "cannot compute the Dependents fill: every Dependents is null",
-                 F.col("dependents_median").cast("int")).alias("dependents_fill"),
-    )
+    computed together in a single aggregation over a renamed borrower table.
+    A statistic without a qualifying value fails the job naming its column."""
+    stats = df.agg(*_fill_statistics(df))
+    return stats.select(*[
+        _fail_if(F.col(name).isNull(), _undefined(column), F.col(name).cast("int")).alias(f"{name}_fill")
+        for name, column in _FILL_COLUMNS.items()
+    ])
 
 
 def fill_values(df: DataFrame) -> dict[str, int]:
@@ -129,16 +139,11 @@ def fill_values(df: DataFrame) -> dict[str, int]:
 
     Raises ``ValueError`` naming the column whose statistic is undefined.
     """
-    age, income, dep = F.col("Age"), F.col("MonthlyIncome"), F.col("Dependents")
-    row = df.agg(
-        F.avg(F.when(age >= MIN_VALID_AGE, age)).alias("age"),
-        F.avg(income).alias("income"),
-        lower_median(dep).alias("dependents"),
-    ).first()
-    for name, col in (("age", "Age"), ("income", "MonthlyIncome"), ("dependents", "Dependents")):
+    row = df.agg(*_fill_statistics(df)).first()
+    for name, column in _FILL_COLUMNS.items():
         if row[name] is None:
-            raise ValueError(f"cannot compute the fill value of {col}: no qualifying value")
-    return {"Age": int(row["age"]), "MonthlyIncome": int(row["income"]), "Dependents": int(row["dependents"])}
+            raise ValueError(_undefined(column))
+    return {column: int(row[name]) for name, column in _FILL_COLUMNS.items()}
 
 
 def impute_age(df: DataFrame, fill: int | None = None) -> DataFrame:
