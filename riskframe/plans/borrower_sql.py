@@ -5,6 +5,9 @@ over the tables registered as views under their own names.  The test suite
 runs both and compares the results.
 """
 
+from riskframe.functions.numbers import EXPORT_DOUBLE_PATTERN, INT_PATTERN
+from riskframe.schema import EXPORT_FIELDS, EXPORT_HEADER, TABLE_COLUMNS
+
 # The typed table under clean column names.
 RENAMED = """
 SELECT row_id, serious_dlq_2yrs AS Target, revolving_utilization AS CreditUsage, age_years AS Age,
@@ -25,8 +28,9 @@ fills AS (
 )"""
 
 # The cleaned table: fills, then zero for every remaining null or NaN.
-_CLEAN = f"""
-WITH r AS ({RENAMED}), {_FILLS},
+def _clean_sql(renamed: str) -> str:
+    return f"""
+WITH r AS ({renamed}), {_FILLS},
 clean AS (
   SELECT row_id,
          coalesce(Target, 0) AS Target,
@@ -43,6 +47,9 @@ clean AS (
   FROM r, fills
 )"""
 
+
+_CLEAN = _clean_sql(RENAMED)
+
 # Class balance of the cleaned table with target 30 percent.
 _BALANCE = """
 counts AS (SELECT count(*) AS total, count(*) FILTER (WHERE Target = 1) AS positives FROM clean),
@@ -53,12 +60,16 @@ balance AS (
   FROM pcts
 )"""
 
-_UPSAMPLED = f"""{_CLEAN}, {_BALANCE},
+def _upsampled_sql(renamed: str) -> str:
+    return f"""{_clean_sql(renamed)}, {_BALANCE},
 upsampled AS (
   SELECT clean.* FROM clean, balance,
          range(CASE WHEN clean.Target = 1 THEN balance.k + 1 ELSE 1 END) AS copies(i)
 )"""
 
+
+_UPSAMPLED = _upsampled_sql(RENAMED)
+
 MEAN_VALID_AGE_SQL = """
 SELECT avg(age_years) FILTER (WHERE age_years >= 14) AS age_mean,
        count(age_years) FILTER (WHERE age_years >= 14) AS rows_used,
@@ -291,3 +302,92 @@ FROM w GROUP BY column_name
 
 
 ROC_AUC_SQL = _auc_sql()
+
+
+# The bureau export read from its lines.  Fields are split by a pattern that
+# keeps a double-quoted field (with "" for a quote) whole, unquoted, then held
+# to the same rules as the reader: ints are ASCII digits with an optional sign
+# within 32 bits, doubles plain decimals or NaN/Infinity, empty means null.
+_CSV_FIELD = r'("(?:[^"]|"")*"|[^,]*),'
+
+
+def _unquoted(i: int) -> str:
+    raw = f"fields[{i + 1}]"
+    return (f"CASE WHEN len({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
+            f"THEN replace({raw}[2:len({raw}) - 1], '\"\"', '\"') ELSE {raw} END")
+
+
+def _field_ok(name: str, type_name: str) -> str:
+    f = f'"f_{name}"'
+    if type_name == "int":
+        good = f"(regexp_matches({f}, '{INT_PATTERN}') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
+    else:
+        good = f"regexp_matches({f}, '{EXPORT_DOUBLE_PATTERN}')"
+    return f"({f} IS NULL OR {f} = '' OR {good})"
+
+
+def _field_value(name: str, type_name: str) -> str:
+    f = f'"f_{name}"'
+    if type_name == "int":
+        value = f"TRY_CAST({f} AS INTEGER)"
+    else:
+        value = (f"CASE WHEN {f} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+                 f"WHEN regexp_matches({f}, '^\\+?Inf(inity)?\\z') THEN CAST('inf' AS DOUBLE) "
+                 f"WHEN regexp_matches({f}, '^-Inf(inity)?\\z') THEN CAST('-inf' AS DOUBLE) "
+                 f"ELSE TRY_CAST({f} AS DOUBLE) END")
+    return f'CASE WHEN {f} IS NULL OR {f} = \'\' THEN NULL ELSE {value} END AS "{name}"'
+
+
+_CLASSIFIED_LINES = f"""
+WITH l AS (SELECT line_id, file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM borrower_lines),
+d AS (SELECT * FROM l WHERE trim(text) <> '' AND text <> '{EXPORT_HEADER}'),
+s AS (SELECT *, regexp_extract_all(text || ',', '{_CSV_FIELD}', 1) AS fields FROM d),
+f AS (SELECT *, {", ".join(f'{_unquoted(i)} AS "f_{n}"' for i, (n, _) in enumerate(EXPORT_FIELDS))} FROM s),
+c AS (SELECT *, CASE WHEN len(fields) <> {len(EXPORT_FIELDS)} THEN 'field_count' END AS count_reason,
+             CASE {" ".join(f"WHEN NOT {_field_ok(n, t)} THEN '{n}'" for n, t in EXPORT_FIELDS)} END AS bad_field
+      FROM f)"""
+
+READ_BORROWERS_CSV_SQL = f"""{_CLASSIFIED_LINES}
+SELECT line_id, {", ".join(_field_value(n, t) for n, t in EXPORT_FIELDS)}
+FROM c WHERE count_reason IS NULL AND bad_field IS NULL
+"""
+
+DROP_INDEX_SQL = f"""
+SELECT * EXCLUDE ("_c0") FROM ({READ_BORROWERS_CSV_SQL})
+"""
+
+MALFORMED_LINE_REPORT_SQL = f"""{_CLASSIFIED_LINES}
+SELECT line_id, file_name, line_no, coalesce(count_reason, 'bad_value') AS reason,
+       CASE WHEN count_reason IS NULL THEN bad_field END AS bad_field, text AS line
+FROM c WHERE count_reason IS NOT NULL OR bad_field IS NOT NULL
+"""
+
+_TABLE_NAMES = TABLE_COLUMNS[1:]
+_EXPORT_NAMES = [n for n, _ in EXPORT_FIELDS[1:]]
+
+TABLE_DIFF_SQL = f"""
+WITH b_rows AS ({READ_BORROWERS_CSV_SQL}),
+a AS (SELECT {", ".join(f'{n} AS c{i}' for i, n in enumerate(_TABLE_NAMES))} FROM borrowers),
+b AS (SELECT {", ".join(f'"{n}" AS c{i}' for i, n in enumerate(_EXPORT_NAMES))} FROM b_rows),
+u AS (SELECT *, 1 AS na, 0 AS nb FROM a UNION ALL SELECT *, 0 AS na, 1 AS nb FROM b),
+g AS (SELECT {", ".join(f"c{i}" for i in range(11))}, sum(na) AS na, sum(nb) AS nb
+      FROM u GROUP BY {", ".join(f"c{i}" for i in range(11))})
+SELECT 'a_only' AS side, CAST(sum(na) AS BIGINT) AS rows, CAST(sum(greatest(na - nb, 0)) AS BIGINT) AS missing,
+       count(*) FILTER (WHERE na > nb) AS distinct_missing FROM g
+UNION ALL
+SELECT 'b_only' AS side, CAST(sum(nb) AS BIGINT) AS rows, CAST(sum(greatest(nb - na, 0)) AS BIGINT) AS missing,
+       count(*) FILTER (WHERE nb > na) AS distinct_missing FROM g
+"""
+
+_READ_RENAMED = f"""
+SELECT line_id AS row_id, "SeriousDlqin2yrs" AS Target, "RevolvingUtilizationOfUnsecuredLines" AS CreditUsage,
+       age AS Age, "NumberOfTime30-59DaysPastDueNotWorse" AS PastDue_30_59, "DebtRatio" AS DebtRatio,
+       "MonthlyIncome" AS MonthlyIncome, "NumberOfOpenCreditLinesAndLoans" AS NumberOfOpenCreditLinesAndLoans,
+       "NumberOfTimes90DaysLate" AS PastDue_90, "NumberRealEstateLoansOrLines" AS NumberRealEstateLoansOrLines,
+       "NumberOfTime60-89DaysPastDueNotWorse" AS PastDue_60_89, "NumberOfDependents" AS Dependents
+FROM ({READ_BORROWERS_CSV_SQL})
+"""
+
+PREPARE_TRAINING_SET_SQL = f"""{_upsampled_sql(_READ_RENAMED)}
+SELECT {", ".join(_CLEAN_NAMES)} FROM upsampled
+"""

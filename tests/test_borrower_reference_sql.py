@@ -34,6 +34,11 @@ CASES = [
     (jobs.split_train_test, sql.SPLIT_TRAIN_TEST_SQL),
     (jobs.split_class_counts, sql.SPLIT_CLASS_COUNTS_SQL),
     (jobs.roc_auc, sql.ROC_AUC_SQL),
+    (jobs.read_borrowers_csv, sql.READ_BORROWERS_CSV_SQL),
+    (jobs.drop_index, sql.DROP_INDEX_SQL),
+    (jobs.malformed_line_report, sql.MALFORMED_LINE_REPORT_SQL),
+    (jobs.table_diff, sql.TABLE_DIFF_SQL),
+    (jobs.prepare_training_set, sql.PREPARE_TRAINING_SET_SQL),
 ]
 
 
