@@ -3,6 +3,7 @@ decision log and saved models."""
 
 from riskframe.sources.borrower_csv import (
     classify_export_lines,
+    export_lines,
     malformed_lines,
     read_borrower_lines,
     read_borrowers_csv,
@@ -14,6 +15,7 @@ from riskframe.sources.tables import load_table
 
 __all__ = [
     "classify_export_lines",
+    "export_lines",
     "malformed_lines",
     "read_borrower_lines",
     "read_borrowers_csv",
