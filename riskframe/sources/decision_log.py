@@ -9,9 +9,15 @@ from riskframe.workspace import path_exists
 
 
 def append_decisions(records: DataFrame, log_path: str) -> None:
-    """Append records as they are: nothing is updated, merged or deduplicated."""
+    """Append records as they are: nothing is updated, merged or deduplicated.
+
+    Rows are rebalanced on the decision date before the partitioned write, so
+    each date's rows land in few files instead of one file per task and date;
+    adaptive execution still splits a date that holds many rows.
+    """
     (
         records.select(*DECISION_RECORD_COLUMNS)
+        .hint("rebalance", "decision_date")
         .write.mode("append")
         .partitionBy("decision_date")
         .parquet(log_path)
