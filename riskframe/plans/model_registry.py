@@ -20,7 +20,7 @@ from riskframe.operators.sampling import (
     split_train_test,
     upsample_minority,
 )
-from riskframe.sources.model_store import load_model_once, save_model
+from riskframe.sources.model_store import load_model_once, save_and_keep
 from riskframe.sources.tables import load_table, table_path
 from riskframe.workspace import fingerprint, path_exists, work_root
 
@@ -85,8 +85,8 @@ def train_and_save(spark: SparkSession, folder: str, kind: str = "full") -> tupl
     base = _model_dir(spark, folder, kind)
     if kind == "holdout":
         cleaner.write().overwrite().save(f"{base}/cleaner")
-    save_model(logistic, f"{base}/logistic")
-    save_model(forest, f"{base}/forest")
+    save_and_keep(spark, logistic, f"{base}/logistic")
+    save_and_keep(spark, forest, f"{base}/forest")
     return logistic, forest
 
 

@@ -56,3 +56,12 @@ def load_model_once(spark: SparkSession, path: str) -> PipelineModel:
             del _LOADED[stale]
         _LOADED[key] = model
     return model
+
+
+def save_and_keep(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a pipeline and keep the fitted object as this process's loaded copy
+    of the files just written, so the next load does not read them back."""
+    save_model(model, path)
+    for stale in [k for k in _LOADED if k[0] == path]:
+        del _LOADED[stale]
+    _LOADED[(path, fingerprint(spark, path))] = model
