@@ -187,20 +187,22 @@ def label_features(log: DataFrame) -> DataFrame:
     )
 
 
-def legacy_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Legacy export rows in the durable log layout, and the quarantine.
-
-    Kept: one row per distinct id with exactly ten inputs and a readable time;
-    the time is rewritten in UTC.  Quarantined: the others with ``reason``.
-    """
+def mark_legacy_records(log: DataFrame) -> DataFrame:
+    """Distinct legacy records with their parsed instant (``_instant``) and,
+    for records that cannot be migrated, the ``_reason``."""
     records = distinct_records(log).withColumn("_instant", parse_record_time(F.col("time")))
     reason = (
         F.when(F.col("recordData").isNull(), "inputs_missing")
         .when(F.size("recordData") != len(FEATURES), "inputs_count")
         .when(F.col("_instant").isNull(), "time_unreadable")
     )
-    marked = records.withColumn("_reason", reason)
-    kept = marked.where(F.col("_reason").isNull()).select(
+    return records.withColumn("_reason", reason)
+
+
+def migrated_records(marked: DataFrame) -> DataFrame:
+    """Marked legacy records that migrate, in the durable log layout, with the
+    time rewritten in UTC."""
+    return marked.where(F.col("_reason").isNull()).select(
         "id",
         F.lit(None).cast("bigint").alias("review_id"),
         F.lit(None).cast("bigint").alias("application_id"),
@@ -210,6 +212,19 @@ def legacy_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         utc_date(F.col("_instant")).alias("decision_date"),
         record_time_text(F.col("_instant")).alias("time"),
     ).select(*DECISION_RECORD_COLUMNS)
-    quarantine = marked.where(F.col("_reason").isNotNull()).select(
+
+
+def quarantined_records(marked: DataFrame) -> DataFrame:
+    """Marked legacy records that cannot migrate, with their ``reason``."""
+    return marked.where(F.col("_reason").isNotNull()).select(
         "id", "recordData", "rf", "lr", "decision", "time", F.col("_reason").alias("reason"))
-    return kept, quarantine
+
+
+def legacy_records(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legacy export rows in the durable log layout, and the quarantine.
+
+    Kept: one row per distinct id with exactly ten inputs and a readable time;
+    the time is rewritten in UTC.  Quarantined: the others with ``reason``.
+    """
+    marked = mark_legacy_records(log)
+    return migrated_records(marked), quarantined_records(marked)

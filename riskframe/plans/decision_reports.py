@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,10 +101,14 @@ def import_legacy_decisions(spark: SparkSession, folder: str) -> DataFrame:
     second run adds nothing.  Returns the log."""
     work = fresh_dir(spark, "legacy-import")
     for run in ("1", "2"):
-        kept, quarantine = decisions.legacy_records(load_table(spark, folder, "decision_log"))
-        quarantine.withColumn("run", F.lit(run)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{work}/quarantine")
-        append_new_decisions(kept, f"{work}/log")
+        marked = decisions.mark_legacy_records(load_table(spark, folder, "decision_log"))
+        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            decisions.quarantined_records(marked).withColumn("run", F.lit(run)).write.mode("overwrite") \
+                .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{work}/quarantine")
+            append_new_decisions(decisions.migrated_records(marked), f"{work}/log")
+        finally:
+            marked.unpersist()
     return read_decision_log(spark, f"{work}/log")
 
 
