@@ -14,7 +14,6 @@ from riskframe.functions.times import (
     parse_record_time,
     record_time_text,
     utc_date,
-    utc_wall_clock,
 )
 
 __all__ = [
@@ -25,5 +24,4 @@ __all__ = [
     "parse_record_time",
     "record_time_text",
     "utc_date",
-    "utc_wall_clock",
 ]

@@ -15,26 +15,32 @@ from riskframe.schema import LEGACY_ZONE_OFFSETS
 _RECORD_TIME_REGEX = r"^\S+ (\S+) (\d{1,2}) (\d{2}:\d{2}:\d{2}) (\S+) (\d{4})\z"
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The timestamp shifted so that the session renders its UTC wall clock.
-
-    The identity when the session time zone is UTC.
-    """
-    return F.to_utc_timestamp(ts, F.current_timezone())
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def utc_date(ts: Column) -> Column:
-    """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.to_date(utc_wall_clock(ts))
+    """Calendar date of an instant in UTC, whatever the session time zone:
+    whole days since the epoch, counted from the instant's microseconds."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def record_time_text(ts: Column) -> Column:
-    """Format an instant as ``EEE MMM dd HH:mm:ss UTC yyyy`` in UTC."""
-    wall = utc_wall_clock(ts)
+    """Format an instant as ``EEE MMM dd HH:mm:ss UTC yyyy`` in UTC.
+
+    Built from the UTC date and the seconds into that day, so no session time
+    zone (and no daylight-saving fold) enters the text.
+    """
+    day = utc_date(ts)
+    seconds = F.pmod(F.floor(F.unix_micros(ts) / F.lit(1_000_000)), F.lit(86_400))
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+
     return F.concat(
-        F.date_format(wall, "EEE MMM dd HH:mm:ss"),
-        F.lit(" UTC "),
-        F.date_format(wall, "yyyy"),
+        F.date_format(day, "EEE MMM dd"), F.lit(" "),
+        two(F.floor(seconds / 3600)), F.lit(":"), two(F.floor(F.pmod(seconds, F.lit(3600)) / 60)), F.lit(":"),
+        two(F.pmod(seconds, F.lit(60))),
+        F.lit(" UTC "), F.lpad(F.year(day).cast("string"), 4, "0"),
     )
 
 
