@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.credentials import credential_report
+from riskframe.llm.packing import pack_documents
 from riskframe.llm.private_data import private_data_report
 from riskframe.llm.quality import fit_quality_model, score_documents
 from riskframe.llm.url_reputation import Rule, judge_pages
+from riskframe.llm.vector_search import integer_vectors, top_products
+from riskframe.llm.warc import archive_pages, page_records, read_archives
 from riskframe.sources.tables import load_table
 
 SITE_RULES = [
@@ -25,11 +28,21 @@ SITE_RULES = [
 LOWEST_QUALITY = 0.3
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, and what the archives hold when read back."""
+    return page_records(read_archives(archive_pages(spark, load_table(spark, folder, "pages"))))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with the words that give it away."""
     return private_data_report(load_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents tokenized and packed into training sequences."""
+    return pack_documents(load_table(spark, folder, "documents"))
+
+
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page allowed or blocked by its address."""
     return judge_pages(load_table(spark, folder, "pages"), SITE_RULES)
@@ -56,3 +69,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         F.col("quality_score").alias("score"),
         (F.col("quality_score") >= LOWEST_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the highest inner products."""
+    vectors = integer_vectors(load_table(spark, folder, "embeddings"))
+    return top_products(vectors, F.col("vec_id") % 20 == 0)

@@ -102,20 +102,23 @@ def host_reputation(pages: DataFrame, limit: float, z: float, prior_strength: fl
     # One page of either kind is added, so that the share is never 0 or 1.
     overall = ((total["blocked"] or 0) + 1) / ((total["judged"] or 0) + 2)
 
-    def posterior(name: str, mean: Column, groups: DataFrame) -> Column:
+    def posterior(name: str, groups: DataFrame, mean: Column, variance: Column) -> list[Column]:
+        """Share and variance of a group whose parent has the given mean and variance."""
         weight = F.lit(_strength(groups, f"{name}blocked", f"{name}judged", prior_strength))
-        return (F.col(f"{name}blocked") + weight * mean) / (F.col(f"{name}judged") + weight)
+        size = F.col(f"{name}judged") + weight
+        share = (F.col(f"{name}blocked") + weight * mean) / size
+        own = share * (1 - share) / (size + 1)
+        return [share.alias(f"{name}share"), (own + (weight / size) ** 2 * variance).alias(f"{name}variance")]
 
-    suffixes = suffixes.select("suffix", posterior("suffix_", F.lit(overall), suffixes).alias("suffix_share"))
+    suffixes = suffixes.select("suffix", *posterior("suffix_", suffixes, F.lit(overall), F.lit(0.0)))
     domains = domains.join(suffixes, "suffix").select(
-        "suffix", "domain", posterior("domain_", F.col("suffix_share"), domains).alias("domain_share")
+        "suffix", "domain", *posterior("domain_", domains, F.col("suffix_share"), F.col("suffix_variance")))
+    return (
+        hosts.join(domains, ["suffix", "domain"])
+        .select("host", "judged", "blocked", *posterior("", hosts, F.col("domain_share"), F.col("domain_variance")))
+        .withColumn("lowest_share", F.col("share") - z * F.sqrt("variance"))
+        .withColumn("host_verdict", F.when(F.col("lowest_share") > limit, "block").otherwise("allow"))
     )
-    own = F.lit(_strength(hosts, "blocked", "judged", prior_strength))
-    share = (F.col("blocked") + own * F.col("domain_share")) / (F.col("judged") + own)
-    return hosts.join(domains, ["suffix", "domain"]).select(
-        "host", "judged", "blocked", share.alias("share"),
-        (share - z * F.sqrt(share * (1 - share) / (F.col("judged") + own + 1))).alias("lowest_share"),
-    ).withColumn("host_verdict", F.when(F.col("lowest_share") > limit, "block").otherwise("allow"))
 
 
 def judge_pages(
