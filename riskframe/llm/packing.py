@@ -19,6 +19,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,32 +31,48 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 #: How the tokenizer word_bpe_49k.json splits normalized text; words are then encoded one by one.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+STRINGS = regex.compile(r"\P{White_Space}+")
+CONTROL = regex.compile("[\x1c-\x1f]")
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 PIECE_FIELDS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
 
 
-class WordIds(dict):
-    """Ids of a word as little-endian bytes, encoded when first asked for."""
+class TextIds:
+    """Ids of texts as little-endian bytes; those of strings between white space are kept.
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 400_000):
-        super().__init__()
-        self.tokenizer, self.most = tokenizer, most
+    The tokenizer never joins characters across white space, so that a text's ids
+    are those of its strings, one after another.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
+        self.tokenizer, self.most, self.ids = tokenizer, most, {}
+        self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = ids
-        return ids
+    def learn(self, strings: list[str]) -> None:
+        """Encode strings together, and divide the ids where the last word of a string ends."""
+        found = self.tokenizer.encode_batch_fast([" ".join(strings)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        word_ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
+        starts, ids = word_ends[[0, *accumulate(len(WORDS.findall(s)) for s in strings)]], ids.tobytes()
+        self.ids.update(zip(strings, (ids[a:b] for a, b in pairwise(starts.tolist())), strict=True))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, equal to those that the tokenizer gives for all of it."""
         if not text.isascii():
             # The tokenizer lowers each letter by itself; Python has another rule for a final sigma.
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self.__getitem__, WORDS.findall(text.lower())))
+        text = text.lower()
+        # split() also divides at four control characters, which are no white space to the tokenizer.
+        strings = STRINGS.findall(text) if CONTROL.search(text) else text.split()
+        if new := list(set(strings).difference(self.ids)):
+            if len(self.ids) > self.most:
+                self.ids.clear()
+                new = list(set(strings))
+            self.learn(new)
+        return b"".join(map(self.ids.__getitem__, strings))
 
 
 @dataclass
@@ -150,7 +167,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(vocabulary.value)
         tokenizer.encode_special_tokens = True
-        words, packer, rows = WordIds(tokenizer), SequencePacker(size), []
+        words, packer, rows = TextIds(tokenizer), SequencePacker(size), []
         next_id = TaskContext.get().partitionId() << 33
 
         def place(sequences: Iterator[list[Piece]]) -> None:
