@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm.benchmark_overlap import find_overlaps
 from riskframe.llm.credentials import credential_report
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.private_data import private_data_report
@@ -75,3 +76,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner products."""
     vectors = integer_vectors(load_table(spark, folder, "embeddings"))
     return top_products(vectors, F.col("vec_id") % 20 == 0)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in the documents."""
+    return find_overlaps(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
