@@ -19,6 +19,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -75,6 +76,14 @@ class TextIds:
         return b"".join(map(self.ids.__getitem__, strings))
 
 
+@lru_cache(maxsize=1)
+def text_ids(vocabulary: str) -> TextIds:
+    """One for all tasks that a Python process runs, as they meet the same words."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return TextIds(tokenizer)
+
+
 @dataclass
 class Piece:
     """Ids from ``start`` on of a document with ``doc_tokens`` ids."""
@@ -165,9 +174,7 @@ def pack_documents(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        words, packer, rows = TextIds(tokenizer), SequencePacker(size), []
+        words, packer, rows = text_ids(vocabulary.value), SequencePacker(size), []
         next_id = TaskContext.get().partitionId() << 33
 
         def place(sequences: Iterator[list[Piece]]) -> None:
