@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.benchmark_overlap import find_overlaps
 from riskframe.llm.credentials import credential_report
+from riskframe.llm.near_duplicates import group_near_duplicates
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.private_data import private_data_report
 from riskframe.llm.quality import fit_quality_model, score_documents
@@ -81,3 +82,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of benchmark items in the documents."""
     return find_overlaps(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates and its number of links."""
+    return group_near_duplicates(load_table(spark, folder, "documents"))
