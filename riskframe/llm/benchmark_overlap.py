@@ -88,11 +88,29 @@ def _anchors(items: DataFrame, threshold: float) -> DataFrame:
 
     chosen = F.slice(F.array_sort(F.transform("item_shingles", anchor)), 1, enough)
     return items.select("item_words", F.inline(chosen)).select(
-        "word", "word_at", "in_shingle", "shingle", F.size("item_words").alias("length")).distinct()
+        "word", "word_at", "in_shingle", "shingle", F.size("item_words").alias("length"))
+
+
+def _places(held: DataFrame, anchors: DataFrame, most_broadcast: int) -> DataFrame:
+    """Where windows are laid: ``doc_id``, ``start`` and ``length`` in words, once each.
+
+    Few anchors are sent to all tasks, which then look at the words around an
+    anchor's word only.  Otherwise all shingles of the documents are joined to them.
+    """
+    if anchors.count() <= most_broadcast:
+        found = held.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(anchors), "word")
+        first = F.col("at") - F.col("in_shingle")
+        run = F.slice("words", F.greatest(first, F.lit(0)) + 1, SHINGLE)
+        found = found.filter(F.xxhash64(run) == F.col("shingle")).withColumn("size", F.size("words"))
+    else:
+        found = held.select("doc_id", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"))).alias("first", "shingle"))
+        found = found.join(anchors, "shingle").withColumn("at", F.col("first") + F.col("in_shingle"))
+    start = F.greatest(F.least(F.col("at") - F.col("word_at"), F.col("size") - F.col("length")), F.lit(0))
+    return found.select("doc_id", start.alias("start"), "length").distinct()
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11, most_broadcast: int = 200_000
 ) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that are much like an item of ``benchmark`` (item_id, text).
 
@@ -111,16 +129,10 @@ def find_overlaps(
     anchors = materialize(_anchors(items, threshold), "benchmark-anchors")
 
     held = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", words.alias("words"))
-    found = held.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(anchors, "word")
-    run = F.slice("words", F.greatest(F.col("at") - F.col("in_shingle"), F.lit(0)) + 1, SHINGLE)
-    start = F.greatest(F.least(F.col("at") - F.col("word_at"), F.size("words") - F.col("length")), F.lit(0))
-    windows = materialize(
-        found.filter((F.col("length") < SHINGLE) | (F.xxhash64(run) == F.col("shingle")))
-        .select("doc_id", start.alias("start"), "length", F.slice("words", start + 1, F.col("length")).alias("window"))
-        .distinct(),
-        "document-windows",
-    )
-    prints = windows.withColumn("print", fingerprint(F.col("window")))
+    places = materialize(_places(held, anchors, most_broadcast), "window-places")
+    windows = held.join(places, "doc_id").select(
+        "doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
+    prints = materialize(windows.withColumn("print", fingerprint(F.col("window"))), "document-windows")
     pairs = (
         prints.select("doc_id", "start", "length", "window", "print", F.inline(blocks(F.col("print"), radius)))
         .join(items.select("*", F.inline(blocks(F.col("item_print"), radius))), ["length", "block", "value"])
