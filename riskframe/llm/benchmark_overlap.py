@@ -34,7 +34,7 @@ def words_of(text: Column) -> Column:
 
 
 def shingles(words: Column) -> Column:
-    """Hashes of every run of five words; fewer words are one run."""
+    """Hashes of every run of five words; fewer words are one run, which matches no item."""
     last = F.greatest(F.size(words) - SHINGLE + 1, F.lit(1))
     return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
 
@@ -117,10 +117,11 @@ def find_overlaps(
     Returns doc_id, item_id, the passage's first word (from 0), its number of
     words, the number of bits by which the fingerprints differ, and the similarity:
     the best passage for each document and item, the first of equal ones.  Items
-    without words match nothing, nor do null ids of documents.
+    of fewer than five words say too little to be recognised and match nothing;
+    nor do documents without an id.
     """
     words = words_of(F.col("text"))
-    items = benchmark.select("item_id", words.alias("item_words")).filter(F.col("item_words")[0] != "")
+    items = benchmark.select("item_id", words.alias("item_words")).filter(F.size("item_words") >= SHINGLE)
     items = materialize(items.select(
         "item_id", "item_words", F.size("item_words").alias("length"),
         shingles(F.col("item_words")).alias("item_shingles"), fingerprint(F.col("item_words")).alias("item_print")),
