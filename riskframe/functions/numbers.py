@@ -24,6 +24,9 @@ INT_PATTERN = r"^[+-]?[0-9]+\z"
 # a fraction alone), optional signed exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The usual case: no exponent and no more decimals than are kept.
+SHORT_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,18})?|\.[0-9]{1,18})\z"
+
 # Double fields of the bureau export also carry the special values Spark's CSV
 # writer produces for NaN and infinities.
 EXPORT_DOUBLE_PATTERN = (
@@ -71,9 +74,23 @@ def strict_int(text: Column, unicode_digits: bool = True) -> Column:
 
 def strict_decimal(text: Column, unicode_digits: bool = True) -> Column:
     """Parse text as an exact decimal(38,18); null when it is not a plain
-    decimal number or does not fit."""
+    decimal number or does not fit, also for digits beyond the 18th decimal.
+
+    The exponent is read first: one that no fitting value needs is not handed to
+    the number parser, which would write out all its zeros.
+    """
     norm = ascii_digits(text) if unicode_digits else text
-    return F.when(norm.rlike(DECIMAL_PATTERN), norm.try_cast(DECIMAL_TYPE))
+    mantissa = F.regexp_replace(norm, "[eE].*", "")
+    digits = F.regexp_replace(mantissa, "[^0-9]", "")
+    exponent = F.when(norm.rlike("[eE]"), F.regexp_extract(norm, "[eE](.*)", 1).try_cast("int")).otherwise(0)
+    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1)) - trailing_zeros - exponent.cast("bigint")
+    exact = (
+        F.when(norm.rlike(SHORT_DECIMAL_PATTERN), norm.try_cast(DECIMAL_TYPE))
+        .when(F.rtrim(digits, F.lit("0")) == "", F.lit(0).cast(DECIMAL_TYPE))
+        .when((decimals <= 18) & (exponent.between(-1000, 1000)), norm.try_cast(DECIMAL_TYPE))
+    )
+    return F.when(norm.rlike(DECIMAL_PATTERN), exact)
 
 
 def export_field_ok(text: Column, type_name: str, null_value: str | None = None) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.times import parse_record_time, record_time_text, utc_date
 from riskframe.operators.ordering import global_position
 from riskframe.schema import DECISION_RECORD_COLUMNS, FEATURES
+from riskframe.workspace import materialize
 
 
 def stable_record_id(review_id: Column) -> Column:
@@ -39,13 +40,15 @@ def latest_submissions(scored: DataFrame) -> DataFrame:
 def build_decisions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
     """One record per accepted review whose application has a scored submission.
 
-    Only submissions of reviewed applications are reduced to their latest, so
-    a small batch of reviews does not aggregate the whole scored table.
+    Submissions are reduced to each application's latest before anything else
+    moves, so that a hot application is one row per task.  The result is written
+    and joined as a table: Spark can then split the join where many reviews name
+    one application, which it cannot right behind an aggregation.
     ``decided_at`` falls back to the job's run time when it is null.
     """
     accepted = reviews.where(F.col("comments").isNotNull())
-    reviewed = scored.join(accepted.select("application_id").distinct(), "application_id", "left_semi")
-    matched = accepted.join(latest_submissions(reviewed), "application_id", "inner")
+    latest = materialize(latest_submissions(scored), "latest-submissions")
+    matched = accepted.join(latest, "application_id", "inner")
     decided = F.coalesce(F.col("decided_at"), F.current_timestamp())
     return matched.select(
         stable_record_id(F.col("review_id")).alias("id"),
@@ -63,9 +66,9 @@ def unmatched_reviews(reviews: DataFrame, validated: DataFrame) -> DataFrame:
     """Accepted reviews whose application has no accepted submission, with the
     reason: 'unknown_application' or 'no_valid_submission'."""
     commented = reviews.where(F.col("comments").isNotNull())
-    reviewed = validated.join(commented.select("application_id").distinct(), "application_id", "left_semi")
-    status = reviewed.groupBy("application_id").agg(F.max(F.col("accepted").cast("int")).alias("_ok"))
-    joined = commented.join(status, "application_id", "left")
+    status = validated.groupBy("application_id").agg(F.max(F.col("accepted").cast("int")).alias("_ok"))
+    # Written first, so that the join can be split at hot applications.
+    joined = commented.join(materialize(status, "application-status"), "application_id", "left")
     return joined.where(F.col("_ok").isNull() | (F.col("_ok") == 0)).select(
         "review_id", "application_id",
         F.when(F.col("_ok").isNull(), "unknown_application").otherwise("no_valid_submission").alias("reason"),
@@ -164,6 +167,18 @@ def list_decisions(log: DataFrame) -> DataFrame:
     return numbered.select("seq", "id", "rf", "lr", "decision", "time")
 
 
+def decision_history(log: DataFrame) -> DataFrame:
+    """Every record of the durable log, numbered oldest first by decided_at,
+    then origin ('legacy' or 'review') and the legacy id or review id."""
+    migrated = F.col("review_id").isNull()
+    records = log.select(
+        F.when(migrated, "legacy").otherwise("review").alias("origin"),
+        F.when(migrated, F.col("id")).otherwise(F.col("review_id").cast("string")).alias("origin_id"),
+        "id", "recordData", "rf", "lr", "decision", "decided_at",
+    )
+    return global_position(records, ["decided_at", "origin", "origin_id"], "seq").select("seq", *records.columns)
+
+
 def lookup_decision(log: DataFrame, ids: DataFrame) -> DataFrame:
     """Records with the requested ids (compared exactly), inputs unpacked by
     position under the feature names; an unknown id gives no row."""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.features import feature_assembler, label_indexer
-from riskframe.schema import FEATURES
+from riskframe.schema import FEATURES, LABEL
 
 # Settings of the regression.
 LOGISTIC_SETTINGS = dict(
@@ -51,18 +51,9 @@ def forest_pipeline(**overrides) -> Pipeline:
                             RandomForestClassifier(featuresCol="features", labelCol="label", **settings)])
 
 
-def _fit(pipeline: Pipeline, train: DataFrame, spread: bool = False) -> PipelineModel:
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     """Fit on a persisted copy of ``train``; both classes must be present
-    (checked from the fitted label index, without a pass of its own).
-
-    With ``spread``, an input with fewer partitions than the cluster's default
-    parallelism is first spread over that many, so every core works on each
-    pass; a large input already has enough partitions and is not moved.
-    """
-    if spread:
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        if train.rdd.getNumPartitions() < cores:
-            train = train.repartition(cores)
+    (checked from the fitted label index, without a pass of its own)."""
     already = train.storageLevel.useMemory or train.storageLevel.useDisk
     cached = train if already else train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -80,14 +71,17 @@ def train_logistic(train: DataFrame, **overrides) -> PipelineModel:
     return _fit(logistic_pipeline(**overrides), train)
 
 
-def train_forest(train: DataFrame, **overrides) -> PipelineModel:
+def train_forest(train: DataFrame, partitions: int = 64, **overrides) -> PipelineModel:
     """Fit the forest pipeline on a clean (rebalanced) table.
 
-    Each tree level is a heavy pass (binning and split statistics), so the
-    input is spread over all cores first; the regression's many light passes
-    gain nothing from that and keep their input as it is.
+    Bootstrap samples are drawn per partition, so the rows are first dealt into
+    ``partitions`` by their own values and sorted: the same table, seed and
+    number of partitions then give the same forest, however the input was
+    stored and whatever cluster it runs on.  A large table needs more partitions.
     """
-    return _fit(forest_pipeline(**overrides), train, spread=True)
+    columns = [LABEL, *FEATURES]
+    dealt = train.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
+    return _fit(forest_pipeline(**overrides), dealt)
 
 
 def score_with(model: PipelineModel, df: DataFrame, name: str, threshold: float) -> DataFrame:

@@ -24,11 +24,10 @@ DEFAULT_TEST_FRACTION = 0.3
 # Modulus (the Mersenne prime 2^31 - 1) and multiplier of the split hash.
 _HASH_MODULUS = 2147483647
 _HASH_MULTIPLIER = 48271
-_SEED_STRIDE = 7919
 
 
 def _balance_columns(total: Column, positives: Column, target_pct: int) -> list[Column]:
-    pct = F.round(F.lit(100.0) * (positives.cast("double") / total.cast("double"))).cast("int")
+    pct = F.round(F.lit(100.0) * (positives.cast("double") / F.nullif(total.cast("double"), F.lit(0.0)))).cast("int")
     k = (
         F.when((positives == 0) | (pct > target_pct), F.lit(0))
         .when(pct == 0, F.lit(target_pct))
@@ -70,13 +69,13 @@ def upsample_minority(df: DataFrame, k: int | None = None, target_pct: int = DEF
 def split_hash(key: Column, seed: int = DEFAULT_SEED) -> Column:
     """A number in [0, 1) that depends only on the integer key and seed.
 
-    Plain integer arithmetic (no overflow below 2^47), reproducible by any SQL
-    engine: x = (key + seed * 7919) mod p, then twice x = x * 48271 mod p.
+    Plain integer arithmetic, reproducible by any SQL engine: the key times the
+    seed-th power of 48271, modulo a prime.  As each seed has a factor of its own,
+    the splits of different seeds don't depend on each other.
     """
     p = F.lit(_HASH_MODULUS).cast("bigint")
-    x = F.pmod(key.cast("bigint") + F.lit(seed * _SEED_STRIDE).cast("bigint"), p)
-    x = (x * _HASH_MULTIPLIER) % p
-    x = (x * _HASH_MULTIPLIER) % p
+    factor = pow(_HASH_MULTIPLIER, seed, _HASH_MODULUS)
+    x = F.pmod(key.cast("bigint"), p) * F.lit(factor).cast("bigint") % p
     return x.cast("double") / float(_HASH_MODULUS)
 
 

@@ -30,7 +30,8 @@ def parse_application_fields(df: DataFrame) -> DataFrame:
         raw = F.col(f"`_{f}_ascii`")
         value = strict_decimal(raw, unicode_digits=False) if f in RATIO_FEATURES else strict_int(raw, unicode_digits=False)
         parsed.append(value.alias(f))
-    with_values = ascii_texts.select(*texts.columns, *parsed)
+    # Each field is parsed once, also where a filter on the outcome follows.
+    with_values = with_fields_once(ascii_texts, F.struct(*parsed)).select(*texts.columns, *FEATURES)
     errors = F.array_compact(F.array(*[F.when(F.col(f).isNull(), F.lit(f)) for f in FEATURES]))
     return with_values.withColumn("errors", errors).withColumn("accepted", F.size("errors") == 0)
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from riskframe.operators import decisions, monitoring, scoring, validate
 from riskframe.operators.clean import clean_borrowers
 from riskframe.schema import FEATURES
+from riskframe.plans import training
 from riskframe.plans.model_registry import scoring_models
-from riskframe.sources.tables import load_table
-from riskframe.workspace import fresh_dir
+from riskframe.sources.model_store import load_model
+from riskframe.sources.tables import load_table, stream_source
+from riskframe.streaming.scoring_stream import REJECTED_SCHEMA, ScoringStream
+from riskframe.workspace import durable_root, fresh_dir, materialize
 
 
 def _validated(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +70,11 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_applications(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct submission with its parsed fields and failing fields."""
-    return validate.validation_report(_validated(spark, folder))
+    """Every distinct submission with its parsed fields and failing fields;
+    rejected ones are also written with their errors."""
+    validated = materialize(_validated(spark, folder), "validated")
+    validate.rejected_submissions(validated).write.parquet(fresh_dir(spark, "rejected-submissions"))
+    return validate.validation_report(validated)
 
 
 def score_applications(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +84,32 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
                            fresh_dir(spark, "scoring"))
 
 
+def scoring_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions that a scoring run rejected, with their errors and the ten texts as submitted."""
+    logistic, forest = scoring_models(spark, folder)
+    output = fresh_dir(spark, "scoring")
+    run_scoring_job(load_table(spark, folder, "applications"), logistic, forest, output)
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{output}/rejected").select(
+        "submission_id", "errors", F.array(*[f"{f}_text" for f in FEATURES]).alias("inputs"))
+
+
+def retrain_and_score(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Both models trained from the export lines and saved under ``model_path``,
+    then the applications scored with the models loaded from there.
+
+    The test AUC of each model is written beside them, one table per run.  By default
+    the models replace those of earlier releases under the shared folder.
+    """
+    model_path = model_path or f"{durable_root(spark)}/models/release"
+    lines = load_table(spark, folder, "borrower_lines")
+    for name in ("logistic", "forest"):
+        metrics = training.run_experiment(lines, name, f"{model_path}/{name}")
+        metrics.write.mode("append").parquet(f"{model_path}/test-auc")
+    models = [load_model(spark, f"{model_path}/{name}") for name in ("logistic", "forest")]
+    scored = run_scoring_job(load_table(spark, folder, "applications"), *models, fresh_dir(spark, "scoring"))
+    return scored.select("submission_id", "application_id", "lr", "rf", "lr_probability", "rf_probability")
+
+
 def predict_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """The regression's class for every accepted submission."""
     return scored_applications(spark, folder).select("submission_id", "application_id", "lr")
@@ -122,11 +154,9 @@ def rejection_counts_by_field(spark: SparkSession, folder: str) -> DataFrame:
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The applications table scored as a stream, run, stopped and restarted
     over the same checkpoint; returns the sink's rows."""
-    from riskframe.streaming.scoring_stream import ScoringStream
-
     logistic, forest = scoring_models(spark, folder)
-    stream = ScoringStream(spark, folder, fresh_dir(spark, "score-stream"), logistic, forest,
-                           file_pattern="applications.parquet")
+    source, pattern = stream_source(spark, folder, "applications")
+    stream = ScoringStream(spark, source, fresh_dir(spark, "score-stream"), logistic, forest, file_pattern=pattern)
     stream.run_available()
     stream.run_available()
     return stream.results().select(*scoring.SCORED_COLUMNS)

@@ -15,6 +15,7 @@ from riskframe.plans import training
 from riskframe.plans.model_registry import holdout_sides
 from riskframe.schema import CLEAN_COLUMNS, FEATURES, TABLE_COLUMNS
 from riskframe.sources.borrower_csv import malformed_lines, read_borrower_lines
+from riskframe.sources.csv_sink import read_csv
 from riskframe.sources.csv_sink import write_csv as write_csv_file
 from riskframe.sources.tables import load_table
 from riskframe.workspace import fresh_dir
@@ -124,14 +125,19 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.assemble_features(_clean(spark, folder))
 
 
+def _labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Row ids and cleaned labels; a missing label is 0, whatever the other columns hold."""
+    return cleaning.fill_zero(_renamed(spark, folder).select("row_id", "Target"))
+
+
 def index_label(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned label as a class index by frequency."""
-    return features.index_label(_clean(spark, folder).select("row_id", "Target"))
+    return features.index_label(_labels(spark, folder))
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts of the cleaned table and the replication factor."""
-    return sampling.class_balance(_clean(spark, folder))
+    return sampling.class_balance(_labels(spark, folder))
 
 
 def upsample_minority(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,11 +195,11 @@ def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Borrowers exported as one CSV file and read back under their schema."""
+    """Borrowers exported as CSV, one file per task, and read back under their schema."""
     borrowers = _borrowers(spark, folder)
     target = fresh_dir(spark, "export") + ".csv"
-    write_csv_file(borrowers, target, single_file=True)
-    return spark.read.schema(borrowers.schema).option("header", "true").csv(target)
+    write_csv_file(borrowers, target)
+    return read_csv(spark, target, borrowers.schema)
 
 
 def prepare_training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -261,10 +261,10 @@ SELECT Target, count(*) AS borrowers, avg(Age) AS mean_age, avg(MonthlyIncome) A
 FROM upsampled GROUP BY Target
 """
 
-# The seeded split: x = (row_id + 1225 * 7919) mod p, then twice x = x * 48271 mod p,
-# with p = 2^31 - 1; the test side is x / p < 0.3.
-_SIDE = """CASE WHEN ((((((row_id + 1225 * 7919) % 2147483647 + 2147483647) % 2147483647) * 48271) % 2147483647)
-                    * 48271 % 2147483647)::DOUBLE / 2147483647 < 0.3 THEN 'test' ELSE 'train' END"""
+# The seeded split: row_id times 48271 to the power of the seed 1225, modulo the prime 2^31 - 1,
+# as a share of that prime; the lowest 30 % are the test side.
+_SIDE = """CASE WHEN (((row_id % 2147483647 + 2147483647) % 2147483647) * 632798657 % 2147483647)::DOUBLE
+                    / 2147483647 < 0.3 THEN 'test' ELSE 'train' END"""
 
 SPLIT_TRAIN_TEST_SQL = f"""
 SELECT row_id, {_SIDE} AS side FROM (SELECT DISTINCT row_id FROM borrowers)

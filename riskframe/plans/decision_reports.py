@@ -10,9 +10,12 @@ from riskframe.operators import decisions, validate
 from riskframe.plans.application_reports import scored_applications, write_scored_and_status
 from riskframe.sources.decision_log import append_decisions as append_to_log
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log
-from riskframe.sources.tables import load_table
+from riskframe.sources.tables import load_table, stream_source
 from riskframe.workspace import fresh_dir
 
+#: 2026-07-01 00:00 UTC
+MIDDLE_OF_2026_MICROS = 1_782_864_000_000_000
+
 
 def validate_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each review checked for its required comment field."""
@@ -69,7 +72,8 @@ def stream_record_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
     work = fresh_dir(spark, "decision-stream")
     scored_path, status_path = write_scored_and_status(spark, folder, work)
-    stream = DecisionStream(spark, folder, scored_path, status_path, work, file_pattern="reviews.parquet")
+    source, pattern = stream_source(spark, folder, "reviews")
+    stream = DecisionStream(spark, source, scored_path, status_path, work, file_pattern=pattern)
     stream.run_available()
     stream.run_available()
     return stream.log()
@@ -96,22 +100,53 @@ def label_features(spark: SparkSession, folder: str) -> DataFrame:
     return decisions.label_features(load_table(spark, folder, "decision_log"))
 
 
+def import_legacy_job(export: DataFrame, log_path: str, quarantine_dir: str, run_tag: str) -> None:
+    """Add the records of the old log that the durable one lacks; quarantine malformed ones with their reason."""
+    marked = decisions.mark_legacy_records(export).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        decisions.quarantined_records(marked).withColumn("run", F.lit(run_tag)).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(quarantine_dir)
+        append_new_decisions(decisions.migrated_records(marked), log_path)
+    finally:
+        marked.unpersist()
+
+
 def import_legacy_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The legacy export migrated into an empty durable log, run twice; the
-    second run adds nothing.  Returns the log."""
+    """The legacy export migrated into an empty durable log; returns the log."""
     work = fresh_dir(spark, "legacy-import")
-    for run in ("1", "2"):
-        marked = decisions.mark_legacy_records(load_table(spark, folder, "decision_log"))
-        marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            decisions.quarantined_records(marked).withColumn("run", F.lit(run)).write.mode("overwrite") \
-                .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{work}/quarantine")
-            append_new_decisions(decisions.migrated_records(marked), f"{work}/log")
-        finally:
-            marked.unpersist()
+    import_legacy_job(load_table(spark, folder, "decision_log"), f"{work}/log", f"{work}/quarantine", "1")
     return read_decision_log(spark, f"{work}/log")
 
 
+def decision_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews that the decision job kept apart, each with its reason."""
+    work = fresh_dir(spark, "record-decisions")
+    scored_path, status_path = write_scored_and_status(spark, folder, work)
+    record_decisions_job(load_table(spark, folder, "reviews"), spark.read.parquet(status_path),
+                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine", "1")
+    reader = spark.read.schema("review_id bigint, application_id bigint, reason string")
+    return reader.parquet(f"{work}/quarantine/rejected").unionByName(reader.parquet(f"{work}/quarantine/unmatched"))
+
+
+def decision_history(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
+    """One durable log over several runs, listed oldest first.
+
+    The old log is migrated, then the reviews up to the middle of 2026 and then
+    all reviews are recorded.  Each run finds what earlier ones left at
+    ``log_path``, by default a new log, and adds only what is missing.
+    """
+    work = fresh_dir(spark, "decision-history")
+    log_path = log_path or f"{work}/log"
+    import_legacy_job(load_table(spark, folder, "decision_log"), log_path, f"{work}/legacy-quarantine", "1")
+    scored_path, status_path = write_scored_and_status(spark, folder, work)
+    scored, status = spark.read.parquet(scored_path), spark.read.parquet(status_path)
+    reviews = load_table(spark, folder, "reviews")
+    early = reviews.where(F.col("decided_at") < F.timestamp_micros(F.lit(MIDDLE_OF_2026_MICROS)))
+    record_decisions_job(early, status, scored, log_path, f"{work}/quarantine", "1")
+    record_decisions_job(reviews, status, scored, log_path, f"{work}/quarantine", "2")
+    return decisions.decision_history(read_decision_log(spark, log_path))
+
+
 def latest_decision(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's latest valid review and its count of valid reviews."""
     return decisions.latest_decision(load_table(spark, folder, "reviews"))

@@ -1,4 +1,4 @@
-"""Trained models kept under the work root, keyed by the training table.
+"""Trained models kept under the work root, keyed by the training table and the settings.
 
 A scoring job needs the two models the trainer saved.  ``scoring_models``
 returns them, training and saving them first when no save exists for the
@@ -7,12 +7,15 @@ current content of the borrowers table; later jobs load the saved copies.
 
 from __future__ import annotations
 
+import json
+import zlib
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.clean import BorrowerCleaner, BorrowerCleanerModel, clean_borrowers, rename_columns
-from riskframe.operators.models import train_forest, train_logistic
+from riskframe.operators.models import FOREST_SETTINGS, LOGISTIC_SETTINGS, train_forest, train_logistic
 from riskframe.operators.sampling import (
     DEFAULT_SEED,
     DEFAULT_TEST_FRACTION,
@@ -59,7 +62,8 @@ def holdout_test_side(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_dir(spark: SparkSession, folder: str, kind: str) -> str:
-    key = fingerprint(spark, table_path(folder, "borrowers"))
+    settings = json.dumps([LOGISTIC_SETTINGS, FOREST_SETTINGS], sort_keys=True)
+    key = f"{fingerprint(spark, table_path(folder, 'borrowers'))}-{zlib.crc32(settings.encode()):08x}"
     return f"{work_root(spark)}/models/{kind}-{key}"
 
 

@@ -22,6 +22,9 @@ from riskframe.sources.decision_log import append_new_decisions, read_decision_l
 from riskframe.workspace import path_exists
 
 _REVIEW_COLUMNS = [f.name for f in REVIEWS_SCHEMA.fields]
+REJECTED_SCHEMA = "review_id bigint, application_id bigint, reason string"
+#: Versions of the waiting set between two batches: the batch's own and those of later retries.
+_VERSIONS_PER_BATCH = 1_000_000
 
 
 class DecisionStream:
@@ -56,31 +59,43 @@ class DecisionStream:
         return sorted(versions)
 
     def _waiting_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in self._waiting_versions() if v < batch_id]
+        earlier = [v for v in self._waiting_versions() if v < batch_id * _VERSIONS_PER_BATCH]
         if not earlier:
             return None
         return self.spark.read.parquet(f"{self.waiting_path}/batch={earlier[-1]}").select(*_REVIEW_COLUMNS)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        (rejected_reviews(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejected_path))
         waiting = self._waiting_before(batch_id)
         candidates = batch.select(*_REVIEW_COLUMNS)
         if waiting is not None:
             candidates = candidates.unionByName(waiting)
+        self._record(candidates, batch_id * _VERSIONS_PER_BATCH)
+
+    def retry_waiting(self) -> None:
+        """Match waiting reviews to applications scored since, without new reviews."""
+        versions = self._waiting_versions()
+        if versions:
+            waiting = self.spark.read.parquet(f"{self.waiting_path}/batch={versions[-1]}").select(*_REVIEW_COLUMNS)
+            if not waiting.isEmpty():
+                self._record(waiting, versions[-1] + 1)
+
+    def _record(self, candidates: DataFrame, version: int) -> None:
+        """Record the reviews that match and keep the others as a version of the waiting set."""
         candidates = candidates.persist()
         try:
             scored = self.spark.read.parquet(self.scored_path)
             validated = self.spark.read.parquet(self.validated_path)
-            (rejected_reviews(candidates).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.rejected_path))
             append_new_decisions(build_decisions(candidates, scored), self.log_path)
             unmatched = unmatched_reviews(candidates, validated)
             still_waiting = candidates.join(unmatched, ["review_id", "application_id"], "inner")
-            still_waiting.write.mode("overwrite").parquet(f"{self.waiting_path}/batch={batch_id}")
+            still_waiting.write.mode("overwrite").parquet(f"{self.waiting_path}/batch={version}")
         finally:
             candidates.unpersist()
 
     def run_available(self) -> None:
-        """Process every review available now, then stop."""
+        """Process every review available now, match those still waiting, then stop."""
         reader = self.spark.readStream.schema(REVIEWS_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
@@ -91,6 +106,7 @@ class DecisionStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        self.retry_waiting()
 
     def log(self) -> DataFrame:
         return read_decision_log(self.spark, self.log_path)
@@ -99,11 +115,11 @@ class DecisionStream:
         """Reviews still waiting for a scored application, with the reason."""
         versions = self._waiting_versions()
         if not versions:
-            return self.spark.createDataFrame([], "review_id bigint, application_id bigint, reason string")
+            return self.spark.createDataFrame([], REJECTED_SCHEMA)
         return self.spark.read.parquet(f"{self.waiting_path}/batch={versions[-1]}").select(
             "review_id", "application_id", "reason")
 
     def rejected(self) -> DataFrame:
         if not path_exists(self.spark, self.rejected_path):
-            return self.spark.createDataFrame([], "review_id bigint, application_id bigint, reason string")
-        return self.spark.read.parquet(self.rejected_path).select("review_id", "application_id", "reason")
+            return self.spark.createDataFrame([], REJECTED_SCHEMA)
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.rejected_path)

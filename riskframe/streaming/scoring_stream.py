@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.scoring import SCORED_COLUMNS, score_validated
 from riskframe.operators.validate import parse_application_fields, rejected_submissions
-from riskframe.schema import APPLICATIONS_SCHEMA
+from riskframe.schema import APPLICATIONS_SCHEMA, FEATURES
 from riskframe.workspace import path_exists
 
 
+# Declared, because a folder that no row was written to has no schema of its own.
+SCORED_SCHEMA = ("submission_id bigint, application_id bigint, submitted_at timestamp, inputs array<string>, "
+                 "lr string, rf string, lr_probability double, rf_probability double")
+REJECTED_SCHEMA = "submission_id bigint, application_id bigint, submitted_at timestamp, errors array<string>, " + ", ".join(
+    f"{f}_text string" for f in FEATURES)
+
+
 def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -78,15 +85,10 @@ class ScoringStream:
     def results(self) -> DataFrame:
         """All scored rows written so far."""
         if not path_exists(self.spark, self.sink):
-            return self.spark.createDataFrame([], score_schema(self.spark))
-        return self.spark.read.parquet(self.sink).select(*SCORED_COLUMNS)
+            return self.spark.createDataFrame([], SCORED_SCHEMA)
+        return self.spark.read.schema(SCORED_SCHEMA).parquet(self.sink).select(*SCORED_COLUMNS)
 
     def rejected(self) -> DataFrame:
         if not path_exists(self.spark, self.quarantine):
-            return self.spark.createDataFrame([], "submission_id bigint")
-        return self.spark.read.parquet(self.quarantine).drop("batch_id")
-
-
-def score_schema(spark: SparkSession) -> str:
-    return ("submission_id bigint, application_id bigint, submitted_at timestamp, inputs array<string>, "
-            "lr string, rf string, lr_probability double, rf_probability double")
+            return self.spark.createDataFrame([], REJECTED_SCHEMA)
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.quarantine)

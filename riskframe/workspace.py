@@ -30,6 +30,11 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """A folder that stays the same for later sessions: the checkpoint folder that the cluster names."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or work_root(spark)).rstrip("/")
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under the work root."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -59,6 +64,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     fs, jpath = _fs(spark, folder)
     return [str(s.getPath().toString()) for s in fs.listStatus(jpath) if s.isFile()]
