@@ -11,9 +11,9 @@ query of the group has so far.
 
 The top level of the trees is shared by all tasks: a few centres, spread over a
 bounded sample of the data.  Each vector belongs to its nearest centre, and the
-vectors of a centre are cut into blocks.  A first pass searches one nearby block
-for each query, which gives every group a k-th score to beat; a second one
-searches the blocks of all centres that can still beat it.  Within a pair of
+vectors of a centre are cut into blocks.  A first pass searches each query's own
+centre, which gives every group a k-th score to beat; a second one searches the
+blocks of all other centres that can still beat it.  Within a pair of
 blocks the search goes down both trees.
 """
 

@@ -193,7 +193,9 @@ def parse_record(record: bytes) -> dict[str, object]:
     }
 
 
-def read_archives(files: DataFrame, range_bytes: int = 64 << 20, with_payload: bool = False) -> DataFrame:
+def read_archives(
+    files: DataFrame, range_bytes: int = 64 << 20, with_payload: bool = False, max_tasks: int = 50_000
+) -> DataFrame:
     """Records of the archives in ``files`` (path, bytes), read in ranges of ``range_bytes``.
 
     Damaged stretches are skipped, and so may be intact records right before
@@ -203,6 +205,8 @@ def read_archives(files: DataFrame, range_bytes: int = 64 << 20, with_payload: b
     ranges = files.select(
         "path", "bytes", F.explode(F.expr(f"sequence(0L, greatest(bytes - 1, 0L), {range_bytes}L)")).alias("start")
     )
+    # A row here stands for many bytes to read, so the number of tasks is stated, not left to the rows' size.
+    tasks = min(max(1, ranges.count()), max_tasks)
     schema = RECORD_SCHEMA + (", payload binary" if with_payload else "")
     fields = [field.split()[0] for field in schema.split(", ")]
     types = [pa.int64() if f == "payload_bytes" else pa.binary() if f == "payload" else pa.string() for f in fields]
@@ -226,7 +230,7 @@ def read_archives(files: DataFrame, range_bytes: int = 64 << 20, with_payload: b
                 if rows:
                     yield batch(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, schema)
+    return ranges.repartition(tasks).mapInArrow(read, schema)
 
 
 def archive_pages(spark: SparkSession, pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
