@@ -2,7 +2,7 @@
 
 Jobs do not create sessions; callers own them.  This helper gives the
 settings the jobs rely on: adaptive execution with skew-join splitting (hot
-application ids), UTC session time, streaming state in RocksDB (the scoring
+application ids; it splits joins of written tables, not of aggregations), UTC session time, streaming state in RocksDB (the scoring
 stream's de-duplication state grows with the number of submissions, so it
 must not live in executor heap), and no web UI.
 """
