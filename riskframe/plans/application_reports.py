@@ -105,7 +105,7 @@ def retrain_and_score(spark: SparkSession, folder: str, model_path: str | None =
     for name in ("logistic", "forest"):
         metrics = training.run_experiment(lines, name, f"{model_path}/{name}")
         metrics.write.mode("append").parquet(f"{model_path}/test-auc")
-    models = [load_model(spark, f"{model_path}/{name}") for name in ("logistic", "forest")]
+    models = [load_model(f"{model_path}/{name}") for name in ("logistic", "forest")]
     scored = run_scoring_job(load_table(spark, folder, "applications"), *models, fresh_dir(spark, "scoring"))
     return scored.select("submission_id", "application_id", "lr", "rf", "lr_probability", "rf_probability")
 

@@ -125,7 +125,8 @@ def decision_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     record_decisions_job(load_table(spark, folder, "reviews"), spark.read.parquet(status_path),
                          spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine", "1")
     reader = spark.read.schema("review_id bigint, application_id bigint, reason string")
-    return reader.parquet(f"{work}/quarantine/rejected").unionByName(reader.parquet(f"{work}/quarantine/unmatched"))
+    kept_apart = reader.parquet(f"{work}/quarantine/rejected").unionByName(reader.parquet(f"{work}/quarantine/unmatched"))
+    return kept_apart.drop("run")
 
 
 def decision_history(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:

@@ -122,4 +122,4 @@ class DecisionStream:
     def rejected(self) -> DataFrame:
         if not path_exists(self.spark, self.rejected_path):
             return self.spark.createDataFrame([], REJECTED_SCHEMA)
-        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.rejected_path)
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.rejected_path).drop("batch_id")

@@ -91,4 +91,4 @@ class ScoringStream:
     def rejected(self) -> DataFrame:
         if not path_exists(self.spark, self.quarantine):
             return self.spark.createDataFrame([], REJECTED_SCHEMA)
-        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.quarantine)
+        return self.spark.read.schema(REJECTED_SCHEMA).parquet(self.quarantine).drop("batch_id")
