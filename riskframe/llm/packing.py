@@ -44,11 +44,13 @@ class TextIds:
     """Ids of texts as little-endian bytes; those of strings between white space are kept.
 
     The tokenizer never joins characters across white space, so that a text's ids
-    are those of its strings, one after another.
+    are those of its strings, one after another.  Up to ``most`` strings are kept
+    from text to text, and ``most_characters`` of them.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
-        self.tokenizer, self.most, self.ids = tokenizer, most, {}
+    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000, most_characters: int = 20_000_000):
+        self.tokenizer, self.ids, self.characters = tokenizer, {}, 0
+        self.most, self.most_characters = most, most_characters
         self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
         self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -59,6 +61,7 @@ class TextIds:
         word_ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
         starts, ids = word_ends[[0, *accumulate(len(WORDS.findall(s)) for s in strings)]], ids.tobytes()
         self.ids.update(zip(strings, (ids[a:b] for a, b in pairwise(starts.tolist())), strict=True))
+        self.characters += sum(map(len, strings))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, equal to those that the tokenizer gives for all of it."""
@@ -69,8 +72,9 @@ class TextIds:
         # split() also divides at four control characters, which are no white space to the tokenizer.
         strings = STRINGS.findall(text) if CONTROL.search(text) else text.split()
         if new := list(set(strings).difference(self.ids)):
-            if len(self.ids) > self.most:
+            if len(self.ids) > self.most or self.characters > self.most_characters:
                 self.ids.clear()
+                self.characters = 0
                 new = list(set(strings))
             self.learn(new)
         return b"".join(map(self.ids.__getitem__, strings))

@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskframe.llm import warc
-from riskframe.llm.packing import SequencePacker, Piece, pack_documents
+from riskframe.llm.packing import Piece, SequencePacker, TextIds, pack_documents
 
 
 def source(data: bytes) -> warc.Source:
@@ -83,3 +83,14 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         ends = sorted((r.offset, r.offset + r.length) for r in rows)
         assert ends[0][0] == 0 and ends[-1][1] <= 128
         assert all(a[1] == b[0] for a, b in zip(ends, ends[1:], strict=False))
+
+
+def test_kept_strings_are_bounded():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = TextIds(tokenizer, most=50, most_characters=1000)
+    for i in range(30):
+        text = f"some words {i} " + f"{i}x" * 300
+        assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert words.characters < 2000 and len(words.ids) < 60
