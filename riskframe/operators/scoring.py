@@ -24,6 +24,13 @@ def class_text(prediction_col: str):
     return F.when(F.col(prediction_col) == 1.0, F.lit("1.0")).otherwise(F.lit("0.0"))
 
 
+def score_fields(validated: DataFrame, logistic: PipelineModel, forest: PipelineModel) -> DataFrame:
+    """Accepted submissions with their parsed fields and both classes as text."""
+    accepted = accepted_submissions(validated).select("submission_id", "application_id", "submitted_at", *FEATURES)
+    return score_both(logistic, forest, accepted).select(
+        *accepted.columns, class_text("lr_prediction").alias("lr"), class_text("rf_prediction").alias("rf"))
+
+
 def score_validated(validated: DataFrame, logistic: PipelineModel, forest: PipelineModel) -> DataFrame:
     """Score accepted submissions of ``validate_applications`` output.
 

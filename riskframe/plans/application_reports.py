@@ -7,11 +7,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import decisions, monitoring, scoring, validate
-from riskframe.operators.clean import clean_borrowers
-from riskframe.schema import FEATURES
+from riskframe.operators import applicants, decisions, monitoring, scoring, validate
+from riskframe.operators.clean import BorrowerCleaner, clean_borrowers, rename_columns
+from riskframe.operators.models import logistic_coefficients, score_both
+from riskframe.schema import FEATURES, LABEL
 from riskframe.plans import training
 from riskframe.plans.model_registry import scoring_models
+from riskframe.sources.borrower_csv import read_borrower_lines
 from riskframe.sources.model_store import load_model
 from riskframe.sources.tables import load_table, stream_source
 from riskframe.streaming.scoring_stream import REJECTED_SCHEMA, ScoringStream
@@ -126,6 +128,32 @@ def distress_probability(spark: SparkSession, folder: str) -> DataFrame:
         "submission_id", "application_id", "lr_probability", "rf_probability")
 
 
+def decline_reasons(spark: SparkSession, folder: str, top: int = 4) -> DataFrame:
+    """For each submission the regression flags, the features that raised its risk most."""
+    logistic, forest = scoring_models(spark, folder)
+    means = clean_borrowers(load_table(spark, folder, "borrowers")).agg(*[F.avg(f).alias(f) for f in FEATURES]).first()
+    scored = scoring.score_fields(_validated(spark, folder), logistic, forest)
+    return applicants.decline_reasons(
+        scored.where(F.col("lr") == "1.0"), dict(logistic_coefficients(logistic)), means.asDict(), top)
+
+
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications sent again with other answers: what changed, and both models' classes before and after."""
+    return applicants.resubmission_changes(
+        scoring.score_fields(_validated(spark, folder), *scoring_models(spark, folder)))
+
+
+def score_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Every borrower of a new export scored by the saved models; gaps are filled as in the training table."""
+    logistic, forest = scoring_models(spark, folder)
+    cleaner = BorrowerCleaner().fit(rename_columns(load_table(spark, folder, "borrowers")))
+    lines = load_table(spark, folder, "borrower_lines")
+    rows = rename_columns(read_borrower_lines(lines, null_value="NA", keep=("line_id",))).drop(LABEL)
+    return score_both(logistic, forest, cleaner.transform(rows)).select(
+        "line_id", F.col("_c0").alias("record_no"), "Age", "MonthlyIncome", "Dependents",
+        "lr_probability", "rf_probability")
+
+
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-tabulation of the two models' classes over accepted submissions."""
     return decisions.model_agreement(scored_applications(spark, folder))

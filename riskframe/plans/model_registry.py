@@ -43,8 +43,11 @@ def holdout_sides(raw: DataFrame, key: str = "row_id", seed: int = DEFAULT_SEED,
     never upsampled.  A cleaner already fitted on the same training side may
     be passed in.  Returns (train, test, k, cleaner).
     """
-    renamed = rename_columns(raw)
-    train_raw, test_raw = split_train_test(renamed, key, seed, test_fraction)
+    return prepared_sides(*split_train_test(rename_columns(raw), key, seed, test_fraction), cleaner)
+
+
+def prepared_sides(train_raw: DataFrame, test_raw: DataFrame, cleaner: BorrowerCleanerModel | None = None):
+    """(train, test, k, cleaner): both sides cleaned with the fills of the first, which alone is rebalanced."""
     cleaner = cleaner or BorrowerCleaner().fit(train_raw)
     train_clean = cleaner.transform(train_raw)
     k = replication_factor(train_clean)
