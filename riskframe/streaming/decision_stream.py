@@ -19,7 +19,7 @@ from riskframe.operators.decisions import build_decisions, unmatched_reviews
 from riskframe.operators.validate import rejected_reviews
 from riskframe.schema import REVIEWS_SCHEMA
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log
-from riskframe.workspace import path_exists
+from riskframe.workspace import materialize, path_exists
 
 _REVIEW_COLUMNS = [f.name for f in REVIEWS_SCHEMA.fields]
 REJECTED_SCHEMA = "review_id bigint, application_id bigint, reason string"
@@ -85,8 +85,10 @@ class DecisionStream:
         """Record the reviews that match and keep the others as a version of the waiting set."""
         candidates = candidates.persist()
         try:
-            scored = self.spark.read.parquet(self.scored_path)
-            validated = self.spark.read.parquet(self.validated_path)
+            # Only what concerns these reviews is reduced, however long the history is.
+            reviewed = materialize(candidates.select("application_id").distinct(), "reviewed-applications")
+            scored = self.spark.read.parquet(self.scored_path).join(reviewed, "application_id", "left_semi")
+            validated = self.spark.read.parquet(self.validated_path).join(reviewed, "application_id", "left_semi")
             append_new_decisions(build_decisions(candidates, scored), self.log_path)
             unmatched = unmatched_reviews(candidates, validated)
             still_waiting = candidates.join(unmatched, ["review_id", "application_id"], "inner")

@@ -11,7 +11,6 @@ from riskframe.plans import borrower_reports, model_reports
 from riskframe.schema import FEATURES
 
 
-
 def test_largest_effects_first_and_ties_by_feature_order(spark):
     row = spark.range(1).select(F.col("id").alias("submission_id"), F.lit(5).alias("application_id"),
                                 *[F.lit(i).alias(f) for i, f in enumerate(FEATURES)])
