@@ -68,11 +68,16 @@ def _words(text: Column) -> Column:
 
 
 def _beside(text: Column, span: Column, reach: int) -> Column:
-    """Whole words within ``reach`` characters on either side of a span, in its line."""
-    start = F.greatest(span["start"] - reach, F.lit(0))
-    before = F.substring_index(F.substring(text, start + 1, span["start"] - start), "\n", -1)
-    after = F.substring_index(F.substring(text, span["end"] + 1, F.lit(reach)), "\n", 1)
-    return _words(F.concat(F.regexp_replace(before, r"^\p{L}+", ""), F.lit(" "), F.regexp_replace(after, r"\p{L}+$", "")))
+    """Whole words within ``reach`` characters on either side of a span, in its line.
+
+    One more character is read on each side: if it is a letter, it takes the rest of its cut word with it.
+    """
+    start = F.greatest(span["start"] - reach - 1, F.lit(0))
+    before = F.substring(text, start + 1, span["start"] - start)
+    before = F.when(span["start"] > reach, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    after = F.substring(text, span["end"] + 1, F.lit(reach + 1))
+    after = F.when(F.length(after) > reach, F.regexp_replace(after, r"\p{L}+\z", "")).otherwise(after)
+    return _words(F.concat(F.substring_index(before, "\n", -1), F.lit(" "), F.substring_index(after, "\n", 1)))
 
 
 def disclosing_words(
