@@ -1,17 +1,16 @@
 """Find passages of benchmark items in documents, so that models are not trained on their tests.
 
-A document is searched in windows of as many words as an item has.  Windows
-and items get 64-bit fingerprints (SimHash: each word votes on every bit), which
-differ in few bits if their words are much the same.  Fingerprints are cut into
-one block more than bits may differ, so two within that radius agree on a whole
-block; joining on blocks therefore finds every such pair.  Pairs found are then
-compared exactly, by the weighted similarity of their word shingles.
-
-Only windows that could be similar enough get a fingerprint.  A window as
-similar as asked shares most of the item's shingles, so it holds at least one
-of any few of them.  Those with the longest words are chosen, as long words are
-rare, and a window is laid wherever a document has one, in the place that it has
-in the item.
+A document is searched in windows of as many words as an item has, which are
+compared with the item exactly, by the weighted similarity of their word shingles.
+
+Only windows that could be similar enough are compared.  A window as similar as
+asked shares most of the item's shingles, so it holds at least one of any few of
+them.  Those with the longest words are chosen, as long words are rare, and a
+window is laid wherever a document has one, in the place that it has in the item.
+
+Passages found also get a 64-bit fingerprint (SimHash: each word votes on every
+bit).  In how many bits it differs from the item's is reported, but decides
+nothing: similar passages can differ in many.
 
 All work is done by Spark expressions and joins.
 """
@@ -50,23 +49,16 @@ def fingerprint(words: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(BITS - 1)), F.lit(0).cast("long"), vote)
 
 
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint in ``radius`` + 1 parts, each with its number."""
-    edges = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    return F.array(*(
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << high - low) - 1).alias("value"))
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-    ))
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of shingle arrays: a shingle weighs as often as it occurs."""
 
     def count(values: Column, value: Column) -> Column:
         return F.size(F.filter(values, lambda x: x == value))
 
-    both = F.aggregate(
-        F.array_intersect(a, b), F.lit(0), lambda n, s: n + F.least(count(a, s), count(b, s)))
+    shared = F.array_intersect(a, b)
+    # If a repeats no shingle, each shared one weighs 1.
+    both = F.when(F.size(F.array_distinct(a)) == F.size(a), F.size(shared)).otherwise(
+        F.aggregate(shared, F.lit(0), lambda n, s: n + F.least(count(a, s), count(b, s))))
     return both / (F.size(a) + F.size(b) - both)
 
 
@@ -87,12 +79,12 @@ def _anchors(items: DataFrame, threshold: float) -> DataFrame:
             (i + longest["k"]).alias("word_at"), longest["k"].alias("in_shingle"), shingle.alias("shingle"))
 
     chosen = F.slice(F.array_sort(F.transform("item_shingles", anchor)), 1, enough)
-    return items.select("item_words", F.inline(chosen)).select(
-        "word", "word_at", "in_shingle", "shingle", F.size("item_words").alias("length"))
+    return items.select("item_key", "length", F.inline(chosen)).select(
+        "item_key", "length", "word", "word_at", "in_shingle", "shingle").distinct()
 
 
 def _places(held: DataFrame, anchors: DataFrame, most_broadcast: int) -> DataFrame:
-    """Where windows are laid: ``doc_id``, ``start`` and ``length`` in words, once each.
+    """Where windows are laid, and for which item: ``doc_id``, ``item_key``, ``start`` and ``length`` in words, once each.
 
     Few anchors are sent to all tasks, which then look at the words around an
     anchor's word only.  Otherwise all shingles of the documents are joined to them.
@@ -106,11 +98,11 @@ def _places(held: DataFrame, anchors: DataFrame, most_broadcast: int) -> DataFra
         found = held.select("doc_id", F.size("words").alias("size"), F.posexplode(shingles(F.col("words"))).alias("first", "shingle"))
         found = found.join(anchors, "shingle").withColumn("at", F.col("first") + F.col("in_shingle"))
     start = F.greatest(F.least(F.col("at") - F.col("word_at"), F.col("size") - F.col("length")), F.lit(0))
-    return found.select("doc_id", start.alias("start"), "length").distinct()
+    return found.select("doc_id", "item_key", start.alias("start"), "length").distinct()
 
 
 def find_overlaps(
-    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 11, most_broadcast: int = 200_000
+    documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, most_broadcast: int = 200_000
 ) -> DataFrame:
     """Passages of ``documents`` (doc_id, text) that are much like an item of ``benchmark`` (item_id, text).
 
@@ -123,7 +115,7 @@ def find_overlaps(
     words = words_of(F.col("text"))
     items = benchmark.select("item_id", words.alias("item_words")).filter(F.size("item_words") >= SHINGLE)
     items = materialize(items.select(
-        "item_id", "item_words", F.size("item_words").alias("length"),
+        "item_id", F.xxhash64("item_words").alias("item_key"), "item_words", F.size("item_words").alias("length"),
         shingles(F.col("item_words")).alias("item_shingles"), fingerprint(F.col("item_words")).alias("item_print")),
         "benchmark-items",
     )
@@ -131,19 +123,15 @@ def find_overlaps(
 
     held = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", words.alias("words"))
     places = materialize(_places(held, anchors, most_broadcast), "window-places")
-    windows = held.join(places, "doc_id").select(
-        "doc_id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
-    prints = materialize(windows.withColumn("print", fingerprint(F.col("window"))), "document-windows")
+    windows = materialize(held.join(places, "doc_id").select(
+        "doc_id", "item_key", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window")),
+        "document-windows",
+    )
     pairs = (
-        prints.select("doc_id", "start", "length", "window", "print", F.inline(blocks(F.col("print"), radius)))
-        .join(items.select("*", F.inline(blocks(F.col("item_print"), radius))), ["length", "block", "value"])
-        .withColumn("bits", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
-        # Of the blocks that agree, the first one reports the pair.
-        .filter((F.col("bits") <= radius) & (F.col("block") == F.array_min(F.transform(
-            F.filter(F.arrays_zip(blocks(F.col("print"), radius).alias("a"), blocks(F.col("item_print"), radius).alias("b")),
-                     lambda z: z["a"] == z["b"]), lambda z: z["a"]["block"]))))
+        windows.join(items.drop("item_words"), ["item_key", "length"])
         .withColumn("similarity", similarity(shingles(F.col("window")), F.col("item_shingles")))
         .filter(F.col("similarity") >= threshold)
+        .withColumn("bits", F.bit_count(fingerprint(F.col("window")).bitwiseXOR(F.col("item_print"))))
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("first"), "length", "bits")).alias("best")
     return pairs.groupBy("doc_id", "item_id").agg(best).select(

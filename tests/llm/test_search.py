@@ -80,3 +80,15 @@ def test_benchmark_passages_are_found(spark):
         assert next(r.start for r in found if r.doc_id == 1) == 1
     assert {r.doc_id for r in remove_overlapping(table, benchmark).collect()} == {3, 4, 5, 6, 7, None}
     assert find_overlaps(table, benchmark.limit(0)).count() == 0
+
+
+def test_passages_with_another_end_are_found(spark):
+    item = [f"word{i}" for i in range(24)]
+    ends = [[f"end{i}of{k}" for k in range(2)] for i in range(300)]  # 18 of 22 shingles stay
+    table = spark.createDataFrame([(i, " ".join(["x", *item[:22], *end])) for i, end in enumerate(ends)], "doc_id long, text string")
+    # The same text under several ids, one of them null, is found for each.
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (None, " ".join(item))], "item_id long, text string")
+    found = find_overlaps(table, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start) for r in found} == {(i, item_id, 1) for i in range(300) for item_id in (1, None)}
+    assert {r.similarity for r in found} == {18 / 22}
+    assert max(r.bits for r in found) > 11
