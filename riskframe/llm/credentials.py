@@ -7,10 +7,10 @@ access identifier, a secret, an endpoint to use them at.  A weak candidate is
 reported only if a complementary part stands close by.
 
 Each access identifier and endpoint opens a scope that reaches a number of
-characters to both sides.  Overlapping scopes of a document are merged, and
-weak candidates are joined to the scopes they lie in.  As merged scopes do not
-overlap, the join finds at most one for a candidate, however many parts a
-document holds.  All work is done by Spark expressions and joins.
+characters to both sides; a weak candidate that overlaps a scope is reported.
+One pass over the parts of a text in their order finds these, however long a
+candidate is and however many parts a text holds.  All work is done by Spark
+expressions and joins.
 """
 
 from __future__ import annotations
@@ -42,25 +42,17 @@ WEAK = Pattern(
 
 
 def linked_candidates(parts: DataFrame, reach: int) -> DataFrame:
-    """Weak candidates of ``parts`` (copy_of, span) that lie in a scope of their text."""
-    opening = parts.filter(F.col("span.kind").isin("access", "endpoint")).select(
-        "copy_of", (F.col("span.start") - reach).alias("low"), (F.col("span.end") + reach).alias("high"))
-    in_text = Window.partitionBy("copy_of").orderBy("low", "high")
-    before = F.max("high").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    scopes = (
-        opening.withColumn("opens", F.when(before >= F.col("low"), 0).otherwise(1))
-        .withColumn("scope", F.sum("opens").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("copy_of", "scope").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    """Weak candidates of ``parts`` (copy_of, span) that overlap a scope of their text, once each."""
+    weak = F.col("span.kind") == WEAK.kind
+    opens = F.col("span.kind").isin("access", "endpoint")
+    # Of the scopes that begin before a candidate ends, one overlaps it if the farthest reaches its start.
+    at = F.when(opens, F.col("span.start") - reach).otherwise(F.col("span.end"))
+    so_far = Window.partitionBy("copy_of").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        parts.filter(weak | opens).withColumn("at", at)
+        .withColumn("farthest", F.max(F.when(opens, F.col("span.end") + reach)).over(so_far))
+        .filter(weak & (F.col("farthest") >= F.col("span.start"))).select("copy_of", "span")
     )
-    # Scopes and candidates meet in cells of twice the reach; a candidate looks in its own cell only.
-    cell = 2 * reach
-    in_cells = scopes.select(
-        "copy_of", "low", "high",
-        F.explode(F.sequence(F.floor(F.col("low") / cell), F.floor(F.col("high") / cell))).alias("cell"))
-    weak = parts.filter(F.col("span.kind") == WEAK.kind).withColumn("cell", F.floor(F.col("span.start") / cell))
-    return weak.join(in_cells, ["copy_of", "cell"]).filter(
-        (F.col("span.start") >= F.col("low")) & (F.col("span.start") <= F.col("high"))
-    ).select("copy_of", "span")
 
 
 def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
