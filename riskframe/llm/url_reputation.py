@@ -13,6 +13,7 @@ lower bound of its posterior.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.workspace import materialize
 
-#: Suffixes of two labels under which domains are registered.
+#: Common suffixes of two labels under which domains are registered; judge_pages takes fuller lists.
 SECOND_LEVEL = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "gov.uk", "org.au", "org.uk")
 
 
@@ -52,9 +53,30 @@ def matched_rule(rules: list[Rule]) -> Column:
     return found
 
 
-def _suffix(host: Column) -> Column:
-    last_two = F.substring_index(host, ".", -2)
-    return F.when(last_two.isin(*SECOND_LEVEL), last_two).otherwise(F.substring_index(host, ".", -1))
+def _suffix(host: Column, suffixes: Iterable[str]) -> Column:
+    """The longest of ``suffixes`` that ends the host, or else its last label.
+
+    As in the public suffix list, ``*.ck`` stands for every name right under ck,
+    and ``!www.ck`` excepts one from that.
+    """
+    listed = set(suffixes)
+    excepted = {s[1:] for s in listed if s.startswith("!")}
+    found = F.substring_index(host, ".", -1)
+
+    def last(labels: int) -> Column:
+        return F.substring_index(host, ".", -labels)
+
+    def of_size(names: set[str], labels: int) -> list[str]:
+        return sorted(s for s in names if s.count(".") == labels - 1)
+
+    most = max((s.count(".") + 1 for s in listed), default=1)
+    for labels in range(2, most + 1):
+        parents = [s[2:] for s in of_size(listed, labels) if s.startswith("*.")]
+        fits = last(labels).isin(of_size(listed, labels)) | (last(labels - 1).isin(parents) & (last(labels) != last(labels - 1)))
+        found = F.when(fits, last(labels)).otherwise(found)
+    for labels in range(2, most + 1):
+        found = F.when(last(labels).isin(of_size(excepted, labels)), last(labels - 1)).otherwise(found)
+    return found
 
 
 def _domain(host: Column, suffix: Column) -> Column:
@@ -82,12 +104,14 @@ def _strength(groups: DataFrame, blocked: str, judged: str, default: float) -> f
     return min(1000.0, max(0.5, 1 / min(0.99, max(0.001, correlation)) - 1))
 
 
-def host_reputation(pages: DataFrame, limit: float, z: float, prior_strength: float) -> DataFrame:
+def host_reputation(
+    pages: DataFrame, limit: float, z: float, prior_strength: float, suffixes: Iterable[str] = SECOND_LEVEL
+) -> DataFrame:
     """Per host of ``pages`` (host, verdict): its posterior share of blocked pages and a verdict."""
     hosts = pages.groupBy("host").agg(
         F.count("verdict").alias("judged"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")
     )
-    suffix = _suffix(F.col("host"))
+    suffix = _suffix(F.col("host"), suffixes)
     hosts = materialize(hosts.withColumn("suffix", suffix).withColumn("domain", _domain(F.col("host"), suffix)), "hosts")
 
     def level(table: DataFrame, name: str, keys: list[str]) -> DataFrame:
@@ -122,19 +146,21 @@ def host_reputation(pages: DataFrame, limit: float, z: float, prior_strength: fl
 
 
 def judge_pages(
-    pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float = 1.645, prior_strength: float = 10.0
+    pages: DataFrame, rules: list[Rule], limit: float = 0.5, z: float = 1.645, prior_strength: float = 10.0,
+    suffixes: Iterable[str] = SECOND_LEVEL,
 ) -> DataFrame:
     """Add host, path, rule, verdict and the host's reputation to every page.
 
     ``limit`` is the highest tolerated share of blocked pages and ``z`` the width
-    of the bound in standard deviations.  Urls that are null or have no ``://``
+    of the bound in standard deviations.  Sites under one of ``suffixes``, written as
+    in the public suffix list, are domains of their own.  Urls that are null or have no ``://``
     have an empty host and path and are judged as one host.  Only the columns
     page_id and url are read.
     """
     rule = matched_rule(rules)
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", rule).select("page_id", "host", "path", "found.rule", "found.verdict")
-    reputation = materialize(host_reputation(judged, limit, z, prior_strength), "host-reputation")
+    reputation = materialize(host_reputation(judged, limit, z, prior_strength, suffixes), "host-reputation")
     return judged.join(reputation, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "host_verdict").alias("verdict"),
         "share", "lowest_share",
