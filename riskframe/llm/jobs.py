@@ -12,8 +12,11 @@ from riskframe.llm.benchmark_overlap import find_overlaps
 from riskframe.llm.credentials import credential_report
 from riskframe.llm.near_duplicates import group_near_duplicates
 from riskframe.llm.packing import pack_documents
+from riskframe.llm.pieces import encode_documents, token_digests
+from riskframe.llm.prefix_tree import ordered_turns, prefix_tree
 from riskframe.llm.private_data import private_data_report
 from riskframe.llm.quality import fit_quality_model, score_documents
+from riskframe.llm.spelling import count_words, group_variants, words_of
 from riskframe.llm.url_reputation import Rule, judge_pages
 from riskframe.llm.vector_search import integer_vectors, top_products
 from riskframe.llm.warc import archive_pages, page_records, read_archives
@@ -87,3 +90,19 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates and its number of links."""
     return group_near_duplicates(load_table(spark, folder, "documents"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the ids of a SentencePiece model, and decoded from them: counts and digests."""
+    return token_digests(encode_documents(load_table(spark, folder, "documents")))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """What the conversations share from their first turns on."""
+    return prefix_tree(ordered_turns(load_table(spark, folder, "conversations")))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the word that it is likely a misspelling of."""
+    words = words_of(F.col("text")).alias("words")
+    return group_variants(count_words(load_table(spark, folder, "documents").select(words)))

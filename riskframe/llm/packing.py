@@ -13,27 +13,33 @@ sequence per task is left with room.
 
 from __future__ import annotations
 
+import json
 import os
-import unicodedata
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from riskframe.llm.merges import MergeTable, Recent, slices
+
 ID_BYTES = 4
-#: How the tokenizer word_bpe_49k.json splits normalized text; words are then encoded one by one.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-STRINGS = regex.compile(r"\P{White_Space}+")
-CONTROL = regex.compile("[\x1c-\x1f]")
+# Characters that the tokenizer keeps or lowers each by itself: ASCII, Latin letters, and punctuation.
+_PLAIN = r"\t\n\r\x20-\x7e\u00c0-\u012f\u0131-\u024f\u2010-\u2027"
+PLAIN = re.compile(f"[{_PLAIN}]*")
+#: How the tokenizer word_bpe_49k.json splits such text once it is in lower case.
+WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+WHITE = re.compile(r"[\t\n\r ]+")
+#: Characters of new words merged together: few enough for the processor's cache.
+LEARNED = 20_000
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
@@ -41,51 +47,64 @@ PIECE_FIELDS = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
 
 
 class TextIds:
-    """Ids of texts as little-endian bytes; those of strings between white space are kept.
+    """Ids of texts as little-endian bytes, equal to those that the tokenizer gives.
 
-    The tokenizer never joins characters across white space, so that a text's ids
-    are those of its strings, one after another.  Up to ``most`` strings are kept
-    from text to text, and ``most_characters`` of them.
+    Words of plain characters are encoded here, all new ones together, and kept
+    for the next texts.  A string with any other character goes to the tokenizer
+    as it is, since normalizing can change what stands beside it.
     """
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000, most_characters: int = 20_000_000):
-        self.tokenizer, self.ids, self.characters = tokenizer, {}, 0
-        self.most, self.most_characters = most, most_characters
-        self.ends_word = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-        self.ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def learn(self, strings: list[str]) -> None:
-        """Encode strings together, and divide the ids where the last word of a string ends."""
-        found = self.tokenizer.encode_batch_fast([" ".join(strings)], add_special_tokens=False)[0]
-        ids = np.array(found.ids, dtype="<u4")
-        word_ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES
-        starts, ids = word_ends[[0, *accumulate(len(WORDS.findall(s)) for s in strings)]], ids.tobytes()
-        self.ids.update(zip(strings, (ids[a:b] for a, b in pairwise(starts.tolist())), strict=True))
-        self.characters += sum(map(len, strings))
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, equal to those that the tokenizer gives for all of it."""
-        if not text.isascii():
-            # The tokenizer lowers each letter by itself; Python has another rule for a final sigma.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
-        # split() also divides at four control characters, which are no white space to the tokenizer.
-        strings = STRINGS.findall(text) if CONTROL.search(text) else text.split()
-        if new := list(set(strings).difference(self.ids)):
-            if len(self.ids) > self.most or self.characters > self.most_characters:
-                self.ids.clear()
-                self.characters = 0
-                new = list(set(strings))
-            self.learn(new)
-        return b"".join(map(self.ids.__getitem__, strings))
+    def __init__(self, vocabulary: str):
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
+        model = json.loads(vocabulary)["model"]
+        ids, suffix = model["vocab"], model["end_of_word_suffix"]
+        merges = [(ids[a], ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])]
+        self.table = MergeTable(np.array(merges), len(ids))
+        # How the tokenizer writes each byte as a character.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = [b for b in range(256) if b not in printable]
+        signs = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+        self.inside = np.array([ids[signs[b]] for b in range(256)])
+        self.last = np.array([ids[signs[b] + suffix] for b in range(256)])
+        self.known = Recent()
+
+    def _learn(self, words: list[str]) -> None:
+        spelled = [word.encode() for word in words]
+        code = np.frombuffer(b"".join(spelled), dtype=np.uint8)
+        ends = np.cumsum([len(s) for s in spelled])
+        symbols = self.inside[code]
+        symbols[ends - 1] = self.last[code[ends - 1]]
+        word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
+        symbols, word = self.table.merge(symbols, word)
+        ids = symbols.astype("<u4").tobytes()
+        cuts = (np.searchsorted(word, np.arange(len(words) + 1)) * ID_BYTES).tolist()
+        self.known.add(dict(zip(words, (ids[a:b] for a, b in pairwise(cuts)), strict=True)))
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        """Words of plain characters, and whole strings between white space that hold others."""
+        if PLAIN.fullmatch(text):
+            return WORDS.findall(text.lower())
+        strings = filter(None, WHITE.split(text))
+        return [w for s in strings for w in (WORDS.findall(s.lower()) if PLAIN.fullmatch(s) else [s])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self._split(text) for text in texts]
+        new = self.known.missing(set().union(*split))
+        others = [s for s in new if not PLAIN.fullmatch(s)]
+        for words in slices(list(set(new).difference(others)) if others else new, LEARNED):
+            self._learn(words)
+        if others:
+            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            self.known.add({s: np.array(f.ids, dtype="<u4").tobytes() for s, f in zip(others, found, strict=True)})
+        return [b"".join(map(self.known.now.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def text_ids(vocabulary: str) -> TextIds:
     """One for all tasks that a Python process runs, as they meet the same words."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return TextIds(tokenizer)
+    return TextIds(vocabulary)
 
 
 @dataclass
@@ -195,9 +214,11 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], PIECE_FIELDS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                ids = words.encode(text.as_py() or "") + end
-                place(packer.add(Piece(doc_id.as_py(), 0, len(ids) // ID_BYTES, ids)))
+            doc_ids = iter(batch.column("doc_id").to_pylist())
+            for texts in slices([text or "" for text in batch.column("text").to_pylist()]):
+                for ids in words.encode(texts):
+                    ids += end
+                    place(packer.add(Piece(next(doc_ids), 0, len(ids) // ID_BYTES, ids)))
             yield packed()
             rows.clear()
         place(packer.finish())

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskframe.llm import warc
+from riskframe.llm.merges import Recent
 from riskframe.llm.packing import Piece, SequencePacker, TextIds, pack_documents
 
 
@@ -85,12 +86,31 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert all(a[1] == b[0] for a, b in zip(ends, ends[1:], strict=False))
 
 
-def test_kept_strings_are_bounded():
+def vocabulary() -> str:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    words = TextIds(tokenizer, most=50, most_characters=1000)
-    for i in range(30):
-        text = f"some words {i} " + f"{i}x" * 300
-        assert words.encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        assert words.characters < 2000 and len(words.ids) < 60
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_ids_are_the_tokenizers_for_every_character():
+    tokenizer = Tokenizer.from_str(vocabulary())
+    tokenizer.encode_special_tokens = True
+    characters = [chr(i) for i in range(0x20000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"{c} a{c}b " for c in characters[i:i + 8]) for i in range(0, len(characters), 8)]
+    # Marks that combine with the letter before them, also as the first character of a word.
+    texts += [f"{c}\u030c {c}\u0301x \u0331{c}" for c in characters[:0x600]]
+    texts += ["J\u030c alpha beta", "alpha beta", "<|endoftext|> don't 'S x_1 12-ab's"]
+    found = TextIds(vocabulary()).encode(texts)
+    want = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [text for text, f, w in zip(texts, found, want, strict=True) if f != np.array(w.ids, dtype="<u4").tobytes()] == []
+
+
+def test_kept_strings_are_bounded():
+    known = Recent(most=50, most_characters=1000)
+    for i in range(100):
+        strings = {"often", f"word{i}", f"word{i // 2}"}
+        known.add({s: s.encode() for s in known.missing(strings)})
+        assert strings <= set(known.now)
+        assert len(known.now) + len(known.before) < 120
+    assert known.missing({"often"}) == []
