@@ -1,5 +1,8 @@
 """Searches and joins against brute force over small tables."""
 
+import random
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -85,10 +88,47 @@ def test_benchmark_passages_are_found(spark):
 def test_passages_with_another_end_are_found(spark):
     item = [f"word{i}" for i in range(24)]
     ends = [[f"end{i}of{k}" for k in range(2)] for i in range(300)]  # 18 of 22 shingles stay
-    table = spark.createDataFrame([(i, " ".join(["x", *item[:22], *end])) for i, end in enumerate(ends)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join([*item[:22], *end])) for i, end in enumerate(ends)], "doc_id long, text string")
     # The same text under several ids, one of them null, is found for each.
     benchmark = spark.createDataFrame([(1, " ".join(item)), (None, " ".join(item))], "item_id long, text string")
     found = find_overlaps(table, benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.start) for r in found} == {(i, item_id, 1) for i in range(300) for item_id in (1, None)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, item_id) for i in range(300) for item_id in (1, None)}
+    assert {r.start for r in found} == {0}
     assert {r.similarity for r in found} == {18 / 22}
     assert max(r.bits for r in found) > 11
+
+
+def test_edited_passages_are_found_like_by_trying_all_windows(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    items = {i: rng.choices(vocabulary, k=rng.randint(20, 70)) for i in range(30)}
+    documents = {}
+    for doc_id in range(900):
+        passage = list(rng.choice(items))
+        for _ in range(rng.randint(0, 3)):
+            at, edit = rng.randrange(len(passage)), rng.choice(["put in", "leave out", "replace", "move"])
+            if edit == "move":
+                passage = passage[at:] + passage[:at]
+            else:
+                passage[at: at + (edit != "put in") * rng.randint(1, 3)] = rng.choices(vocabulary, k=(edit != "leave out") * rng.randint(1, 3))
+        documents[doc_id] = rng.choices(vocabulary, k=rng.randint(0, 40)) + passage + rng.choices(vocabulary, k=rng.randint(0, 40))
+
+    def weights(words: list[str]) -> Counter:
+        return Counter(tuple(words[i: i + 5]) for i in range(len(words) - 4))
+
+    want = {}
+    for doc_id, words in documents.items():
+        for item_id, item in items.items():
+            if not set(item) & set(words):
+                continue
+            own = weights(item)
+            for start in range(max(len(words) - len(item), 0) + 1):
+                other = weights(words[start: start + len(item)])
+                both = (own & other).total()
+                if both >= 0.8 * (own.total() + other.total() - both):
+                    best = both / (own.total() + other.total() - both)
+                    want[doc_id, item_id] = max(want.get((doc_id, item_id), (0, 0)), (best, -start))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in documents.items()], "doc_id long, text string")
+    found = find_overlaps(docs, spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): (r.similarity, -r.start) for r in found.collect()} == want
+    assert len(want) > 250
