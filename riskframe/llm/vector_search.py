@@ -31,8 +31,9 @@ from pyspark.sql.window import Window
 from riskframe.workspace import materialize
 
 RESULT = "query_id long, vec_id long, score long"
-#: Scores stay exact in double precision, with room for the order of a block's rows.
-HIGHEST_SCORE = 2**39
+#: Whole numbers up to here are exact in double precision.
+EXACT = 2**53
+LOWEST_SCORE = -(2**63)
 
 
 @dataclass
@@ -78,18 +79,35 @@ def search_block(
     ``ids`` are sorted, so that of equal scores the smaller id comes first.  A
     query's own id is no result.
     """
-    n = len(ids)
-    # One number per candidate orders by score and then by place.
-    best = np.full((len(queries), k), -np.inf)
+    n, width = len(ids), k
+    places = np.full((len(queries), width), n)
+    scores = np.full((len(queries), width), LOWEST_SCORE, dtype=np.int64)
+    # No product or partial sum is greater than this.
+    highest = float(np.linalg.norm(queries, axis=1).max() * np.linalg.norm(vectors, axis=1).max())
+    one_number = highest * n < EXACT / 4
 
     def compare(q: np.ndarray, d: np.ndarray) -> None:
-        order = (queries[q] @ vectors[d].T) * n + (n - 1 - d)
-        order[query_ids[q][:, None] == ids[d][None, :]] = -np.inf
-        both = np.concatenate([best[q], order], axis=1)
-        best[q] = np.partition(both, both.shape[1] - k, axis=1)[:, -k:]
+        if one_number:  # orders by score and then by place, in floating point, which is fastest
+            order = (queries[q] @ vectors[d].T) * n + (n - 1 - d)
+            order[query_ids[q][:, None] == ids[d][None, :]] = -np.inf
+            known = np.where(places[q] < n, scores[q].astype(float) * n + (n - 1 - places[q]), -np.inf)
+            both = np.concatenate([known, order], axis=1)
+            best = -np.sort(-np.partition(both, both.shape[1] - width, axis=1)[:, -width:], axis=1)
+            found = np.isfinite(best)
+            score = np.floor(np.where(found, best, 0) / n)
+            places[q] = np.where(found, n - 1 - (np.where(found, best, 0) - score * n), n)
+            scores[q] = np.where(found, score, LOWEST_SCORE)
+            return
+        product = queries[q] @ vectors[d].T if highest < EXACT / 4 else queries[q].astype(np.int64) @ vectors[d].astype(np.int64).T
+        own = query_ids[q][:, None] == ids[d][None, :]
+        both = np.concatenate([scores[q], np.where(own, LOWEST_SCORE, product.astype(np.int64))], axis=1)
+        place = np.concatenate([places[q], np.where(own, n, np.broadcast_to(d, own.shape))], axis=1)
+        best = np.lexsort((place, ~both), axis=1)[:, :width]  # ~ turns the order of whole numbers around
+        scores[q], places[q] = np.take_along_axis(both, best, axis=1), np.take_along_axis(place, best, axis=1)
 
     def visit(q: Node, d: Node) -> None:
-        if highest_product(q, d) + 1e-6 < np.floor(best[q.rows].min() / n):
+        bound = highest_product(q, d)
+        if bound + 1e-6 + 1e-9 * highest < scores[q.rows].min():
             return
         if d.children and (not q.children or d.radius >= q.radius):
             for child in sorted(d.children, key=lambda c: -highest_product(q, c)):
@@ -101,10 +119,7 @@ def search_block(
             compare(q.rows, d.rows)
 
     visit(cover_tree(queries, np.arange(len(queries))), cover_tree(vectors, np.arange(n)))
-    best = -np.sort(-best, axis=1)
-    scores = np.floor(best / n)
-    places = np.where(np.isfinite(best), n - 1 - (best - scores * n), -1)
-    return scores, places.astype(np.int64)
+    return scores, np.where(places < n, places, -1)
 
 
 def _search(key: tuple, queries: pd.DataFrame, data: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -185,9 +200,6 @@ def top_products(
         for r in placed.groupBy("centre", "is_query").agg(
             F.count("*").alias("rows"), F.max("distance").alias("radius"), F.max("norm").alias("norm")).collect()
     }
-    if max(r["norm"] for r in groups.values()) ** 2 > HIGHEST_SCORE:
-        raise ValueError("inner products of these vectors are too large to be ordered exactly")
-
     def node(centre: int, query: bool | None) -> tuple[Node, int]:
         own = [g for (c, q), g in groups.items() if c == centre and query in (None, q)]
         rows = sum(g["rows"] for g in own)
@@ -225,12 +237,13 @@ def top_products(
         r["centre"]: r["worst"]
         for r in placed.filter("is_query").select(F.col("vec_id").alias("query_id"), "centre").join(
             home.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") == k), "query_id", "left")
-        .groupBy("centre").agg(F.min(F.coalesce("score", F.lit(-HIGHEST_SCORE))).alias("worst")).collect()
+        .groupBy("centre").agg(F.min(F.coalesce("score", F.lit(LOWEST_SCORE))).alias("worst")).collect()
     }
+    highest = max(r["norm"] for r in groups.values()) ** 2
     more = [
         (q, c, query_blocks[q], blocks[c])
         for q in asked for c in data
-        if q != c and data[c][1] and highest_product(asked[q][0], data[c][0]) + 1e-6 >= worst[q]
+        if q != c and data[c][1] and highest_product(asked[q][0], data[c][0]) + 1e-6 + 1e-9 * highest >= worst[q]
     ]
     found = home.union(search(more)) if more else home
     return found.withColumn("rank", F.row_number().over(place)).filter(F.col("rank") <= k).select(

@@ -35,6 +35,19 @@ def test_vectors_match_brute_force(spark):
     assert top_products(integer_vectors(table.limit(0)), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_long_vectors_are_ordered_exactly(spark):
+    # Products of up to 2^61, of which many differ in their last digits only.
+    whole = RNG.integers(2**27, 2**27 + 40, size=(200, 8)) * 2
+    table = spark.createDataFrame([(i, [x / 64 for x in v]) for i, v in enumerate(whole.tolist())], "vec_id long, embedding array<double>")
+    want = set()
+    for q in range(0, 200, 20):
+        scores = [sum(a * b for a, b in zip(v, whole[q].tolist(), strict=True)) for v in whole.tolist()]
+        best = sorted((i for i in range(200) if i != q), key=lambda i: (-scores[i], i))[:5]
+        want |= {(q, rank + 1, i, scores[i]) for rank, i in enumerate(best)}
+    found = top_products(integer_vectors(table), F.col("vec_id") % 20 == 0, k=5, block_rows=60)
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_chains_and_stars_are_connected(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     groups = {r.node: r.group for r in connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()}
