@@ -16,7 +16,7 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.private_data import hide_private_data
 from riskframe.llm.quality import fit_quality_model, score_documents
 from riskframe.sources.tables import load_table
-from riskframe.workspace import materialize
+from riskframe.workspace import delete_own_path, fresh_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,8 +55,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table documents of ``folder``."""
-    docs = load_table(spark, folder, "documents")
+    """All stages over the table documents of ``folder``.
+
+    What one stage wrote is deleted once the next has read it, since it holds texts
+    from before personal data was hidden.
+    """
+    docs, written = load_table(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        result, read = stage(spark, docs, folder), written
+        written = fresh_dir(spark, name.replace(" ", "-"))
+        result.write.parquet(written)
+        docs = spark.read.schema(result.schema).parquet(written)
+        if read:
+            delete_own_path(spark, read)
     return docs

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskframe.llm.spans import SPAN, Pattern, as_text, count_kind, find_all
+from riskframe.llm.spans import PLACE, Pattern, as_text, count_kind, find_all, places
 from riskframe.workspace import materialize
 
 STRONG = [
@@ -65,7 +65,7 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     found = materialize(
         documents.select(
             F.struct(*(c for c in documents.columns if c != "text")).alias("row"),
-            F.xxhash64(text).alias("copy_of"), find_all(text, [*STRONG, WEAK, ENDPOINT]).alias("all_spans"),
+            F.xxhash64(text).alias("copy_of"), places(find_all(text, [*STRONG, WEAK, ENDPOINT])).alias("all_spans"),
         ),
         "credential-parts",
     )
@@ -75,7 +75,7 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     linked = linked_candidates(parts, reach).groupBy("copy_of").agg(F.collect_list("span").alias("linked"))
     strong = F.filter("all_spans", lambda s: s["kind"].isin(*strong_kinds))
     return found.join(materialize(linked, "linked-credentials"), "copy_of", "left").select(
-        "row", F.array_sort(F.concat(strong, F.coalesce("linked", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
+        "row", F.array_sort(F.concat(strong, F.coalesce("linked", F.array().cast(f"array<{PLACE}>")))).alias("spans"))
 
 
 def credential_report(documents: DataFrame, reach: int = 200) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
+PLACE = "struct<start:int,rank:int,kind:string,end:int>"
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,11 @@ def find_all(text: Column, patterns: list[Pattern]) -> Column:
     return F.array_sort(F.concat(*(find_spans(text, p, i) for i, p in enumerate(patterns))))
 
 
+def places(spans: Column) -> Column:
+    """The spans without what they hold, to be written where secrets must not be."""
+    return F.transform(spans, lambda s: F.struct(s["start"], s["rank"], s["kind"], s["end"]))
+
+
 def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
