@@ -71,15 +71,22 @@ def train_logistic(train: DataFrame, **overrides) -> PipelineModel:
     return _fit(logistic_pipeline(**overrides), train)
 
 
-def train_forest(train: DataFrame, partitions: int = 64, **overrides) -> PipelineModel:
+def forest_partitions(rows: int) -> int:
+    """In how many parts a forest is trained: small ones up to 64, then as many as keep a part to a million rows."""
+    return max(1, min(64, -(-rows // 25_000)), -(-rows // 1_000_000))
+
+
+def train_forest(train: DataFrame, partitions: int | None = None, **overrides) -> PipelineModel:
     """Fit the forest pipeline on a clean (rebalanced) table.
 
     Bootstrap samples are drawn per partition, so the rows are first dealt into
     ``partitions`` by their own values and sorted: the same table, seed and
     number of partitions then give the same forest, however the input was
-    stored and whatever cluster it runs on.  A large table needs more partitions.
+    stored and whatever cluster it runs on.  By default the number follows from
+    the table's rows alone.
     """
     columns = [LABEL, *FEATURES]
+    partitions = partitions or forest_partitions(train.count())
     dealt = train.select(*columns).repartition(partitions, *columns).sortWithinPartitions(*columns)
     return _fit(forest_pipeline(**overrides), dealt)
 

@@ -25,10 +25,11 @@ def class_text(prediction_col: str):
 
 
 def score_fields(validated: DataFrame, logistic: PipelineModel, forest: PipelineModel) -> DataFrame:
-    """Accepted submissions with their parsed fields and both classes as text."""
+    """Accepted submissions with their parsed fields, both classes as text and both probabilities."""
     accepted = accepted_submissions(validated).select("submission_id", "application_id", "submitted_at", *FEATURES)
     return score_both(logistic, forest, accepted).select(
-        *accepted.columns, class_text("lr_prediction").alias("lr"), class_text("rf_prediction").alias("rf"))
+        *accepted.columns, class_text("lr_prediction").alias("lr"), class_text("rf_prediction").alias("rf"),
+        "lr_probability", "rf_probability")
 
 
 def score_validated(validated: DataFrame, logistic: PipelineModel, forest: PipelineModel) -> DataFrame:

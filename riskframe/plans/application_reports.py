@@ -7,12 +7,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import applicants, decisions, monitoring, scoring, validate
+from riskframe.operators import applicants, calibrate, decisions, forest_reasons, monitoring, scoring, validate
 from riskframe.operators.clean import BorrowerCleaner, clean_borrowers, rename_columns
 from riskframe.operators.models import logistic_coefficients, score_both
 from riskframe.schema import FEATURES, LABEL
 from riskframe.plans import training
-from riskframe.plans.model_registry import scoring_models
+from riskframe.plans.model_registry import holdout_test_side, scoring_models
 from riskframe.sources.borrower_csv import read_borrower_lines
 from riskframe.sources.model_store import load_model
 from riskframe.sources.tables import load_table, stream_source
@@ -137,6 +137,34 @@ def decline_reasons(spark: SparkSession, folder: str, top: int = 4) -> DataFrame
         scored.where(F.col("lr") == "1.0"), dict(logistic_coefficients(logistic)), means.asDict(), top)
 
 
+def forest_decline_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each submission the forest flags, how much each answer moved its score."""
+    logistic, forest = scoring_models(spark, folder)
+    scored = scoring.score_fields(_validated(spark, folder), logistic, forest)
+    return forest_reasons.forest_decline_reasons(scored.where(F.col("rf") == "1.0"), forest)
+
+
+def calibrated_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models' probabilities for every accepted submission, before and after correcting them.
+
+    Models and corrections come from different sides of the holdout split.  The
+    squared error of each model, before and after, is written under the work root.
+    """
+    models = scoring_models(spark, folder, kind="holdout")
+    test = materialize(score_both(*models, holdout_test_side(spark, folder)).select(
+        LABEL, "lr_probability", "rf_probability"), "calibration-side")
+    scored = scoring.score_fields(_validated(spark, folder), *models).select(
+        "submission_id", "application_id", "lr_probability", "rf_probability")
+    for model in ("lr", "rf"):
+        correction = calibrate.fit_correction(test, f"{model}_probability")
+        test = calibrate.correct(test, correction, f"{model}_probability", f"{model}_calibrated")
+        scored = calibrate.correct(scored, correction, f"{model}_probability", f"{model}_calibrated")
+    errors = calibrate.squared_errors(test, {
+        "logistic": ("lr_probability", "lr_calibrated"), "forest": ("rf_probability", "rf_calibrated")})
+    errors.write.parquet(fresh_dir(spark, "calibration-errors"))
+    return scored
+
+
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Applications sent again with other answers: what changed, and both models' classes before and after."""
     return applicants.resubmission_changes(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import decisions, validate
 from riskframe.plans.application_reports import scored_applications, write_scored_and_status
 from riskframe.sources.decision_log import append_decisions as append_to_log
-from riskframe.sources.decision_log import append_new_decisions, read_decision_log
+from riskframe.sources.decision_log import append_new_decisions, read_decision_log, read_quarantine, update_quarantine
 from riskframe.sources.tables import load_table, stream_source
 from riskframe.workspace import fresh_dir
 
@@ -41,19 +41,16 @@ def append_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_decisions_job(reviews: DataFrame, validated: DataFrame, scored: DataFrame, log_path: str,
-                         quarantine_dir: str, run_tag: str) -> None:
-    """The decision job: validate reviews, quarantine rejected and unmatched
-    ones under ``quarantine_dir/<kind>/run=<run_tag>``, build records and add
-    to the log only those whose id it does not hold yet.
+                         quarantine_path: str) -> None:
+    """The decision job: add to the log the records whose id it does not hold yet, and
+    keep rejected and unmatched reviews in the quarantine, each once over all runs.
 
     ``validated`` holds (application_id, accepted) per submission or per
     application; ``scored`` the scored accepted submissions.
     """
-    validate.rejected_reviews(reviews).withColumn("run", F.lit(run_tag)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{quarantine_dir}/rejected")
-    decisions.unmatched_reviews(reviews, validated).withColumn("run", F.lit(run_tag)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{quarantine_dir}/unmatched")
     append_new_decisions(decisions.build_decisions(reviews, scored), log_path)
+    rejected = validate.rejected_reviews(reviews).select("review_id", "application_id", "reason")
+    update_quarantine(rejected.union(decisions.unmatched_reviews(reviews, validated)), reviews, log_path, quarantine_path)
 
 
 def record_decisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +58,7 @@ def record_decisions(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "record-decisions")
     scored_path, status_path = write_scored_and_status(spark, folder, work)
     record_decisions_job(load_table(spark, folder, "reviews"), spark.read.parquet(status_path),
-                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine", "1")
+                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine")
     return read_decision_log(spark, f"{work}/log")
 
 
@@ -123,10 +120,8 @@ def decision_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_dir(spark, "record-decisions")
     scored_path, status_path = write_scored_and_status(spark, folder, work)
     record_decisions_job(load_table(spark, folder, "reviews"), spark.read.parquet(status_path),
-                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine", "1")
-    reader = spark.read.schema("review_id bigint, application_id bigint, reason string")
-    kept_apart = reader.parquet(f"{work}/quarantine/rejected").unionByName(reader.parquet(f"{work}/quarantine/unmatched"))
-    return kept_apart.drop("run")
+                         spark.read.parquet(scored_path), f"{work}/log", f"{work}/quarantine")
+    return read_quarantine(spark, f"{work}/quarantine")
 
 
 def decision_history(spark: SparkSession, folder: str, log_path: str | None = None) -> DataFrame:
@@ -134,7 +129,8 @@ def decision_history(spark: SparkSession, folder: str, log_path: str | None = No
 
     The old log is migrated, then the reviews up to the middle of 2026 and then
     all reviews are recorded.  Each run finds what earlier ones left at
-    ``log_path``, by default a new log, and adds only what is missing.
+    ``log_path``, by default a new log, and adds only what is missing.  Reviews that
+    can't be recorded are in the quarantine beside it.
     """
     work = fresh_dir(spark, "decision-history")
     log_path = log_path or f"{work}/log"
@@ -143,8 +139,8 @@ def decision_history(spark: SparkSession, folder: str, log_path: str | None = No
     scored, status = spark.read.parquet(scored_path), spark.read.parquet(status_path)
     reviews = load_table(spark, folder, "reviews")
     early = reviews.where(F.col("decided_at") < F.timestamp_micros(F.lit(MIDDLE_OF_2026_MICROS)))
-    record_decisions_job(early, status, scored, log_path, f"{work}/quarantine", "1")
-    record_decisions_job(reviews, status, scored, log_path, f"{work}/quarantine", "2")
+    record_decisions_job(early, status, scored, log_path, f"{log_path}-quarantine")
+    record_decisions_job(reviews, status, scored, log_path, f"{log_path}-quarantine")
     return decisions.decision_history(read_decision_log(spark, log_path))
 
 

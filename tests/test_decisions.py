@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators import decisions
 from riskframe.plans.decision_reports import record_decisions_job
-from riskframe.sources.decision_log import append_decisions, append_new_decisions, read_decision_log
+from riskframe.sources.decision_log import append_decisions, append_new_decisions, read_decision_log, read_quarantine
 
 REVIEWS_DDL = "review_id bigint, application_id bigint, decided_at timestamp, comments string"
 SCORED_DDL = ("submission_id bigint, application_id bigint, submitted_at timestamp, inputs array<string>, "
@@ -62,14 +62,26 @@ def test_log_appends_and_rerun(spark, scratch):
 def test_record_job_quarantines_and_is_rerunnable(spark, scratch):
     reviews, scored = _reviews(spark), _scored(spark)
     validated = scored.select("application_id", F.lit(True).alias("accepted"))
-    for run in ("1", "2"):
-        record_decisions_job(reviews, validated, scored, f"{scratch}/log", f"{scratch}/q", run)
-    log = read_decision_log(spark, f"{scratch}/log")
-    assert sorted(r.review_id for r in log.collect()) == [1, 2, 3]
-    unmatched = spark.read.parquet(f"{scratch}/q/unmatched").where("run = '2'").collect()
-    assert [(r.review_id, r.reason) for r in unmatched] == [(4, "unknown_application")]
-    rejected = spark.read.parquet(f"{scratch}/q/rejected").where("run = '2'").collect()
-    assert [r.review_id for r in rejected] == [5]
+    for _ in range(2):
+        record_decisions_job(reviews, validated, scored, f"{scratch}/log", f"{scratch}/q")
+        log = read_decision_log(spark, f"{scratch}/log")
+        assert sorted(r.review_id for r in log.collect()) == [1, 2, 3]
+        kept_apart = {r.review_id: r.reason for r in read_quarantine(spark, f"{scratch}/q").collect()}
+        assert kept_apart == {4: "unknown_application", 5: "comments required"}
+        assert read_quarantine(spark, f"{scratch}/q").count() == 2
+
+
+def test_each_review_is_in_the_log_or_once_in_the_quarantine(spark, scratch):
+    # Reviews arrive in three runs, the last of them without the earlier ones; applications grow too.
+    reviews, scored = _reviews(spark), _scored(spark)
+    validated = scored.select("application_id", F.lit(True).alias("accepted"))
+    none = scored.limit(0), validated.limit(0)
+    runs = [(reviews.where("review_id <= 4"), *none), (reviews, *none), (reviews.where("review_id <> 5"), scored, validated)]
+    for batch, known, status in runs:
+        record_decisions_job(batch, status, known, f"{scratch}/log", f"{scratch}/q")
+        recorded = [r.review_id for r in read_decision_log(spark, f"{scratch}/log").collect()]
+        kept_apart = [r.review_id for r in read_quarantine(spark, f"{scratch}/q").collect()]
+    assert (sorted(recorded), sorted(kept_apart)) == ([1, 2, 3], [4, 5])
 
 
 def _legacy(spark):
