@@ -33,10 +33,11 @@ from riskframe.llm.merges import MergeTable, Recent, slices
 
 ID_BYTES = 4
 # Characters that the tokenizer keeps or lowers each by itself: ASCII, Latin letters, and punctuation.
-_PLAIN = r"\t\n\r\x20-\x7e\u00c0-\u012f\u0131-\u024f\u2010-\u2027"
+_PLAIN = r"\t\n\r\x20-\x7e\u00c0-\u012f\u0131-\u017f\u2010-\u2027"
 PLAIN = re.compile(f"[{_PLAIN}]*")
 #: How the tokenizer word_bpe_49k.json splits such text once it is in lower case.
-WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+_LETTERS = r"a-z\u00df-\u00f6\u00f8-\u017f"
+WORDS = re.compile(f"[{_LETTERS}]++|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\\s0-9{_LETTERS}]++")
 WHITE = re.compile(r"[\t\n\r ]+")
 #: Characters of new words merged together: few enough for the processor's cache.
 LEARNED = 20_000
