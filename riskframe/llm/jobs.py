@@ -12,7 +12,7 @@ from riskframe.llm.benchmark_overlap import find_overlaps
 from riskframe.llm.credentials import credential_report
 from riskframe.llm.near_duplicates import group_near_duplicates
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.pieces import encode_documents, token_digests
+from riskframe.llm.pieces import encode_documents
 from riskframe.llm.prefix_tree import ordered_turns, prefix_tree
 from riskframe.llm.private_data import private_data_report
 from riskframe.llm.quality import fit_quality_model, score_documents
@@ -94,7 +94,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as the ids of a SentencePiece model, and decoded from them: counts and digests."""
-    return token_digests(encode_documents(load_table(spark, folder, "documents")))
+    return encode_documents(load_table(spark, folder, "documents")).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,44 +33,54 @@ class MergeTable:
         if one_by_one is not None:
             self.one_by_one[one_by_one] = True
 
+    def _look_up(self, symbols: np.ndarray, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and result of the pairs that begin at the places ``at``; a word's last symbol begins none."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        key = symbols[at] * self.symbols + symbols[after]
+        found = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        pair = (self.keys[found] == key) & (words[at] == words[after]) & (at != after)
+        return np.where(pair, self.ranks[found], NONE), self.results[found]
+
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merged symbols and the word of each; ``words`` never decreases and stays in order."""
         symbols, words = symbols.astype(np.int64), words.astype(np.int64)
+        rank, result = self._look_up(symbols, words, np.arange(len(symbols)))
         done = []
         while len(symbols):
-            # The pair that begins at a word's last symbol is none.
-            key = np.append(symbols[:-1] * self.symbols + symbols[1:], -1)
-            key[:-1][words[1:] != words[:-1]] = -1
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == key, self.ranks[at], NONE)
-
             first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            length = np.diff(np.append(first, len(words)))
             best = np.minimum.reduceat(rank, first)
-            active = np.repeat(best != NONE, length)
-            done.append((symbols[~active], words[~active]))
-
-            merging = active & (rank == np.repeat(best, length))
-            merging = self._leftmost(merging, np.repeat(first, length), self.results[at])
-            symbols = np.where(merging, self.results[at], symbols)
-            kept = active & ~np.append(False, merging[:-1])
-            symbols, words = symbols[kept], words[kept]
+            best = np.repeat(best, np.diff(np.append(first, len(words))))
+            finished = best == NONE
+            done.append((symbols[finished], words[finished]))
+
+            merging = self._leftmost(np.flatnonzero((rank == best) & ~finished), words, result)
+            symbols[merging] = result[merging]
+            kept = ~finished
+            kept[merging + 1] = False
+            place = (np.cumsum(kept) - 1)[merging]
+            symbols, words, rank, result = symbols[kept], words[kept], rank[kept], result[kept]
+            # Only pairs with a new symbol have changed.
+            changed = np.concatenate([place, place[place > 0] - 1])
+            if len(changed):
+                rank[changed], result[changed] = self._look_up(symbols, words, changed)
         if not done:
             return symbols, words
         symbols, words = (np.concatenate(parts) for parts in zip(*done, strict=True))
         order = np.argsort(words, kind="stable")
         return symbols[order], words[order]
 
-    def _leftmost(self, merging: np.ndarray, first: np.ndarray, results: np.ndarray) -> np.ndarray:
-        """Of pairs that overlap, every second one from the left; of those to merge singly, a word's first."""
-        place = np.arange(len(merging))
-        before = np.maximum.accumulate(np.where(merging, -1, place))  # the last place that doesn't merge
-        chosen = merging & ((place - np.maximum(before + 1, first)) % 2 == 0)
-        singly = chosen & self.one_by_one[results]
+    def _leftmost(self, merging: np.ndarray, words: np.ndarray, result: np.ndarray) -> np.ndarray:
+        """Of places whose pairs overlap, every second one from the left; of those to merge singly, a word's first."""
+        beside = np.diff(merging, prepend=-2) == 1
+        if beside.any():
+            i = np.arange(len(merging))
+            run = np.maximum.accumulate(np.where(beside, 0, i))
+            merging = merging[(i - run) % 2 == 0]
+        singly = self.one_by_one[result[merging]]
         if singly.any():
-            count = np.cumsum(singly)
-            chosen &= ~singly | (count - (count - singly)[first] == 1)
-        return chosen
+            again = np.diff(words[merging], prepend=-1) == 0
+            merging = merging[~(singly & again)]
+        return merging
 
 
 class Recent:
@@ -98,12 +108,10 @@ class Recent:
 
 def slices(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
     """The texts in their order, in lists of at most so many characters or of one longer text."""
-    part, size = [], 0
-    for text in texts:
-        if part and size + len(text) > most:
-            yield part
-            part, size = [], 0
-        part.append(text)
-        size += len(text)
-    if part:
-        yield part
+    ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield texts[start:stop]
+        start = stop

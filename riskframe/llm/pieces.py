@@ -9,7 +9,6 @@ next batches.  The ids are those that the sentencepiece library gives.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -67,9 +66,15 @@ class PieceCodec:
         self.table = MergeTable(np.array(splits), len(pieces) + len(extra), np.array(sorted(singly), dtype=int))
         self.pieces = len(pieces)
 
-        self.characters = np.array(sorted(map(ord, filter(lambda s: len(s) == 1, symbols))))
-        self.symbols = np.array([symbols[chr(c)] for c in self.characters])
-        self.neighbours = np.unique([ord(a) << 32 | ord(b) for piece in ids for a, b in pairwise(piece)])
+        characters = [s for s in symbols if len(s) == 1]
+        #: A number for each character of the pieces, from 1, and which of them stand side by side in a piece.
+        self.numbers = np.zeros(0x110000, dtype=np.int32)
+        self.numbers[list(map(ord, characters))] = np.arange(1, len(characters) + 1)
+        self.characters = np.array([0, *map(ord, characters)])
+        self.symbols = np.array([0, *map(symbols.get, characters)])
+        self.neighbours = np.zeros((len(characters) + 1, len(characters) + 1), dtype=bool)
+        pairs = np.array([(ord(a), ord(b)) for piece in ids for a, b in pairwise(piece)])
+        self.neighbours[tuple(self.numbers[pairs].T)] = True
         self.parts = self._cut_before_words(ids)
         self.known = Recent()
 
@@ -90,25 +95,23 @@ class PieceCodec:
         regular = all(run(n) == [ids[SPACE * longest], *run(n - longest)] for n in range(longest, 3 * longest))
         mixed = any(piece.startswith(SPACE * 2) and set(piece) != {SPACE} for piece in ids)
         long_run = f"{SPACE}{{{longest}}}(?={SPACE})|" if regular and not mixed else ""
-        return re.compile(f"{long_run}{SPACE}*[^{SPACE}]+|{SPACE}+")
+        return re.compile(f"{long_run}{SPACE}*+[^{SPACE}]++|{SPACE}++")
 
     def _learn(self, parts: list[str]) -> None:
-        code = np.frombuffer("".join(parts).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        code = np.frombuffer("".join(parts).encode("utf-32-le"), dtype="<u4")
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         part = np.repeat(np.arange(len(parts)), lengths)
-        at = np.minimum(np.searchsorted(self.characters, code), len(self.characters) - 1)
-        known = self.characters[at] == code
+        number = self.numbers[code]
+        known = number > 0
         # Unknown characters never merge; their code, after all symbols, is kept for the bytes.
         last = self.table.symbols
         # Cut wherever two characters stand side by side in no piece.
-        pair = code[:-1] << 32 | code[1:]
-        near = np.minimum(np.searchsorted(self.neighbours, pair), len(self.neighbours) - 1)
-        cut = (self.neighbours[near] != pair) | (part[1:] != part[:-1])
+        cut = ~self.neighbours[number[:-1], number[1:]] | (part[1:] != part[:-1])
         word = np.append(0, np.cumsum(cut))
         part_of_word = part[np.flatnonzero(np.append(True, cut))]
 
-        merged, words = self.table.merge(self.symbols[at][known], word[known])
-        symbols = np.concatenate([merged, last + code[~known]])
+        merged, words = self.table.merge(self.symbols[number[known]], word[known])
+        symbols = np.concatenate([merged, last + code[~known].astype(np.int64)])
         words = np.concatenate([words, word[~known]])
         order = np.argsort(words, kind="stable")  # an unknown character is a word of its own
         symbols, part = symbols[order], part_of_word[words[order]]
@@ -132,13 +135,17 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids, with those that mark its begin and end."""
+        return [np.frombuffer(ids, dtype="<u4") for ids in self.encode_bytes(texts)]
+
+    def encode_bytes(self, texts: list[str]) -> list[bytes]:
+        """The same ids as little-endian bytes."""
         cut = [self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if new := self.known.missing(set().union(*cut)):
             for part in slices(new, LEARNED):
                 self._learn(part)
         lookup = self.known.now.__getitem__
         ends = [np.array([i], dtype="<u4").tobytes() for i in (self.begin, self.end)]
-        return [np.frombuffer(ends[0] + b"".join(map(lookup, parts)) + ends[1], dtype="<u4") for parts in cut]
+        return [b"".join((ends[0], *map(lookup, parts), ends[1])) for parts in cut]
 
     def _prepare_decoding(self, pieces: list[str], kinds: np.ndarray, unknown: str) -> None:
         def surface(i: int, piece: str) -> bytes:
@@ -168,6 +175,7 @@ def codec(model: bytes) -> PieceCodec:
 def encode_documents(documents: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, the ``ids`` of each text, and the text ``decoded`` from them.
 
+    The ids are packed as little-endian unsigned 32-bit integers, as training files hold them.
     A null text counts as empty, and an empty one has only the ids for begin and
     end.  ``model_path`` is a SentencePiece model; by default piece_bpe_32k.model
     in the folder TOKENIZER_DIR.  Control strings in a text are ordinary text.
@@ -181,35 +189,14 @@ def encode_documents(documents: DataFrame, model_path: str | None = None) -> Dat
         for batch in batches:
             done = 0
             for texts in slices(batch.column("text").to_pylist()):
-                ids = pieces.encode(texts)
+                ids = pieces.encode_bytes(texts)
+                decoded = [pieces.decode(np.frombuffer(i, dtype="<u4")) for i in ids]
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(done, len(texts)),
-                    pa.array(ids, pa.list_(pa.int32())),
-                    pa.array([pieces.decode(i) for i in ids], pa.string()),
+                    pa.array(ids, pa.binary()), pa.array(decoded, pa.string()),
                 ], ["doc_id", "ids", "decoded"])
                 done += len(texts)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        encode, f"doc_id {kind}, ids array<int>, decoded string")
-
-
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """For each row of ``encode_documents``: how many ids it has, and digests of the ids and of the decoded text.
-
-    The ids are hashed as little-endian unsigned 32-bit integers.
-    """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), ids.value_lengths().to_numpy().cumsum()
-            texts = np.split(values, ends[:-1]) if len(ends) else []
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(t) for t in texts], pa.int64()),
-                pa.array([hashlib.sha256(t.tobytes()).hexdigest() for t in texts], pa.string()), batch.column("decoded_sha256"),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids", F.sha2("decoded", 256).alias("decoded_sha256")).mapInArrow(
-        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        encode, f"doc_id {kind}, ids binary, decoded string")

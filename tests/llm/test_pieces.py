@@ -1,6 +1,5 @@
 """Ids and decoded texts are those of the sentencepiece library."""
 
-import hashlib
 import os
 import random
 
@@ -8,7 +7,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from riskframe.llm.pieces import PieceCodec, encode_documents, token_digests
+from riskframe.llm.pieces import PieceCodec, encode_documents
 
 # Made-up fragments: control strings, runs of spaces, and characters outside the vocabulary.
 FRAGMENTS = [
@@ -62,11 +61,10 @@ def test_long_texts_without_spaces_are_encoded(codec):
 def test_documents_keep_their_ids(spark, library):
     rows = [(1, "Some text, twice."), (2, "Some text, twice."), (3, None), (4, ""), (None, " é "), (5, "word " * 3000)]
     table = spark.createDataFrame([(i, text, "clash") for i, text in rows], "doc_id long, text string, ids string")
-    found = {r.doc_id: r for r in token_digests(encode_documents(table)).collect()}
+    found = {r.doc_id: r for r in encode_documents(table).collect()}
     assert len(found) == len(rows)
     for doc_id, text in rows:
         ids = library.encode(text or "", add_bos=True, add_eos=True)
-        assert found[doc_id].n_tokens == len(ids)
-        assert found[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest()
-        assert found[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
-    assert token_digests(encode_documents(table.limit(0))).count() == 0
+        assert np.frombuffer(found[doc_id].ids, dtype="<u4").tolist() == ids
+        assert found[doc_id].decoded == (text or "")
+    assert encode_documents(table.limit(0)).count() == 0
