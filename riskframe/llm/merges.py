@@ -86,7 +86,7 @@ class MergeTable:
 class Recent:
     """Encoded strings kept from batch to batch; when there are many, those not used lately go."""
 
-    def __init__(self, most: int = 500_000, most_characters: int = 10_000_000):
+    def __init__(self, most: int = 250_000, most_characters: int = 5_000_000):
         self.most, self.most_characters = most, most_characters
         self.now: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
@@ -106,7 +106,7 @@ class Recent:
         self.characters += sum(map(len, encoded))
 
 
-def slices(texts: list[str], most: int = 4_000_000) -> Iterator[list[str]]:
+def slices(texts: list[str], most: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in their order, in lists of at most so many characters or of one longer text."""
     ends = np.cumsum(np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)))
     start = 0
