@@ -12,20 +12,21 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from riskframe.plans import application_reports, borrower_reports, decision_reports, model_reports
+from riskframe.plans import application_reports, borrower_reports, decision_reports, model_renewal, model_reports
 from riskframe.session import build_session
 
-_MODULES = (borrower_reports, model_reports, application_reports, decision_reports)
+_MODULES = (borrower_reports, model_reports, model_renewal, application_reports, decision_reports)
 
 
 def available_jobs() -> dict:
-    """Public functions of the plans modules taking (spark, folder)."""
+    """Public functions of the plans modules that need only (spark, folder)."""
     jobs = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if needed == ["spark", "folder"]:
                 jobs[name] = fn
     return jobs
 

@@ -7,7 +7,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import applicants, calibrate, decisions, forest_reasons, monitoring, scoring, validate
+from riskframe.functions.times import utc_date
+from riskframe.operators import applicants, calibrate, change_points, decisions, forest_reasons, monitoring, scoring, validate
 from riskframe.operators.clean import BorrowerCleaner, clean_borrowers, rename_columns
 from riskframe.operators.models import logistic_coefficients, score_both
 from riskframe.schema import FEATURES, LABEL
@@ -71,6 +72,12 @@ def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.population_stability(reference, current, list(FEATURES))
 
 
+def application_change_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feature, the day on which accepted applications changed most, and how likely that is chance."""
+    accepted = validate.accepted_submissions(_validated(spark, folder))
+    return change_points.change_days(accepted.withColumn("day", utc_date(F.col("submitted_at"))), "day", FEATURES)
+
+
 def validate_applications(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct submission with its parsed fields and failing fields;
     rejected ones are also written with their errors."""

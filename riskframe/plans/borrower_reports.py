@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import clean as cleaning
-from riskframe.operators import diff, evaluate, features, profile, sampling
+from riskframe.operators import diff, evaluate, features, profile, regression_fills, sampling
 from riskframe.plans import training
 from riskframe.plans.model_registry import holdout_sides
 from riskframe.schema import CLEAN_COLUMNS, FEATURES, TABLE_COLUMNS
@@ -73,6 +73,12 @@ def fill_zero(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.fill_zero(_renamed(spark, folder))
 
 
+def impute_from_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing features predicted from each borrower's other features."""
+    return regression_fills.fill_from_features(
+        cleaning.rename_columns(load_table(spark, folder, "borrowers")), keep=["row_id"])
+
+
 def impute_mean_all(spark: SparkSession, folder: str) -> DataFrame:
     """Borrowers plus a mean-filled copy of the label and every feature."""
     return cleaning.impute_mean_all(_renamed(spark, folder))

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import decisions, validate
+from riskframe.operators.models import score_both
+from riskframe.operators.scoring import class_text
 from riskframe.plans.application_reports import scored_applications, write_scored_and_status
+from riskframe.plans.model_registry import scoring_models
+from riskframe.schema import FEATURES
 from riskframe.sources.decision_log import append_decisions as append_to_log
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log, read_quarantine, update_quarantine
 from riskframe.sources.tables import load_table, stream_source
-from riskframe.workspace import fresh_dir
+from riskframe.workspace import fresh_dir, materialize
 
 #: 2026-07-01 00:00 UTC
 MIDDLE_OF_2026_MICROS = 1_782_864_000_000_000
@@ -115,6 +119,24 @@ def import_legacy_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return read_decision_log(spark, f"{work}/log")
 
 
+def rescore_decision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past decision's inputs scored by the present models, next to the classes of its time.
+
+    Records whose inputs can't be parsed are written apart, with the failing fields.
+    """
+    records = decisions.migrated_records(decisions.mark_legacy_records(load_table(spark, folder, "decision_log")))
+    parsed = materialize(validate.parse_application_fields(records.select(
+        "id", "decided_at", F.col("lr").alias("lr_then"), F.col("rf").alias("rf_then"),
+        *[F.get("recordData", F.lit(i)).alias(f) for i, f in enumerate(FEATURES)])), "decision-inputs")
+    parsed.where(~F.col("accepted")).select("id", "errors", *[f"{f}_text" for f in FEATURES]).write.parquet(
+        fresh_dir(spark, "unreadable-decision-inputs"))
+    scored = score_both(*scoring_models(spark, folder), parsed.where("accepted")).select(
+        "id", "decided_at", "lr_then", class_text("lr_prediction").alias("lr_now"),
+        "rf_then", class_text("rf_prediction").alias("rf_now"))
+    same = F.col("lr_now").eqNullSafe(F.col("lr_then")) & F.col("rf_now").eqNullSafe(F.col("rf_then"))
+    return scored.withColumn("changed", ~same)
+
+
 def decision_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews that the decision job kept apart, each with its reason."""
     work = fresh_dir(spark, "record-decisions")
