@@ -22,7 +22,8 @@ from riskframe.workspace import delete_own_path, fresh_dir
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, fitted on all labels, doesn't reject."""
     model = fit_quality_model(docs, load_table(spark, folder, "labels"), score_at_threshold=LOWEST_QUALITY)
-    return score_documents(docs, model).filter(F.col("quality_score") >= LOWEST_QUALITY).select(docs.columns)
+    scored = score_documents(docs, model)
+    return scored.filter(F.col(scored.columns[-1]) >= LOWEST_QUALITY).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
