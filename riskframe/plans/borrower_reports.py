@@ -14,6 +14,7 @@ from riskframe.operators import diff, evaluate, features, profile, regression_fi
 from riskframe.plans import training
 from riskframe.plans.model_registry import holdout_sides
 from riskframe.schema import CLEAN_COLUMNS, FEATURES, TABLE_COLUMNS
+from riskframe.sources import export_store
 from riskframe.sources.borrower_csv import malformed_lines, read_borrower_lines
 from riskframe.sources.csv_sink import read_csv
 from riskframe.sources.csv_sink import write_csv as write_csv_file
@@ -212,3 +213,17 @@ def prepare_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The whole preparation job from the export lines to one published file."""
     target = fresh_dir(spark, "training-set") + ".csv"
     return training.prepare_training_set(load_table(spark, folder, "borrower_lines"), target)
+
+
+def ingest_exports(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Export files added to one lasting table in two runs, each file once; returns the register of loaded files.
+
+    The first run has the file whose name comes first, the second all files.
+    ``table_path`` is by default a new table.
+    """
+    table_path = table_path or fresh_dir(spark, "exports")
+    lines = load_table(spark, folder, "borrower_lines")
+    first_name = lines.agg(F.min("file_name")).first()[0]
+    export_store.ingest_exports(lines.where(F.col("file_name") == F.lit(first_name)), table_path)
+    export_store.ingest_exports(lines, table_path)
+    return export_store.read_register(spark, table_path)

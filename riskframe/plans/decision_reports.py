@@ -80,6 +80,23 @@ def stream_record_decisions(spark: SparkSession, folder: str) -> DataFrame:
     return stream.log()
 
 
+def live_decision_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications and reviews processed as two streams of one job, stopped and restarted; returns the log.
+
+    Each review is recorded with the answers its reviewer could see.  The reviews that
+    can't be recorded are written beside the log.
+    """
+    from riskframe.streaming.live_decisions import LiveDecisions
+
+    work = fresh_dir(spark, "live-decisions")
+    job = LiveDecisions(spark, stream_source(spark, folder, "applications"), stream_source(spark, folder, "reviews"),
+                        work, *scoring_models(spark, folder))
+    job.run_available()
+    job.run_available()
+    job.unrecorded().write.parquet(f"{work}/unrecorded")
+    return job.log()
+
+
 def list_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """All legacy records as summaries, numbered oldest first."""
     return decisions.list_decisions(load_table(spark, folder, "decision_log"))

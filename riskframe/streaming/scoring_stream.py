@@ -30,7 +30,8 @@ REJECTED_SCHEMA = "submission_id bigint, application_id bigint, submitted_at tim
     f"{f}_text string" for f in FEATURES)
 
 
-def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
+def write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a batch's rows under its id; a batch that is replayed replaces what it wrote before."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -63,8 +64,8 @@ class ScoringStream:
         batch = batch.persist()
         try:
             validated = parse_application_fields(batch)
-            _write_batch_partition(rejected_submissions(validated), batch_id, self.quarantine)
-            _write_batch_partition(score_validated(validated, self.logistic, self.forest), batch_id, self.sink)
+            write_batch_partition(rejected_submissions(validated), batch_id, self.quarantine)
+            write_batch_partition(score_validated(validated, self.logistic, self.forest), batch_id, self.sink)
         finally:
             batch.unpersist()
 

@@ -85,6 +85,15 @@ def finished_versions(spark: SparkSession, folder: str) -> list[int]:
         if name.startswith("version=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"))
 
 
+def finished_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in a folder that were written to their end, in order."""
+    if not path_exists(spark, folder):
+        return []
+    fs, jpath = _fs(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(name for name in names if path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename one path.  On a checksummed file system (the local one) the
     rename goes through the raw file system, so no checksum file follows the
