@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import clean as cleaning
-from riskframe.operators import diff, evaluate, features, profile, regression_fills, sampling
+from riskframe.operators import diff, evaluate, features, profile, regression_fills, sampling, synthetic
 from riskframe.plans import training
 from riskframe.plans.model_registry import holdout_sides
 from riskframe.schema import CLEAN_COLUMNS, FEATURES, TABLE_COLUMNS
@@ -19,7 +19,7 @@ from riskframe.sources.borrower_csv import malformed_lines, read_borrower_lines
 from riskframe.sources.csv_sink import read_csv
 from riskframe.sources.csv_sink import write_csv as write_csv_file
 from riskframe.sources.tables import load_table
-from riskframe.workspace import fresh_dir
+from riskframe.workspace import fresh_dir, materialize
 
 
 def _borrowers(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,6 +152,13 @@ def upsample_minority(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.upsample_minority(_clean(spark, folder))
 
 
+def synthesize_distressed(spark: SparkSession, folder: str) -> DataFrame:
+    """New distressed borrowers between similar real ones, as many as rebalancing would repeat."""
+    clean = _clean(spark, folder)
+    distressed = materialize(clean.where("Target = 1").select("row_id", *FEATURES), "distressed")
+    return synthetic.synthesize_between(distressed, sampling.replication_factor(clean))
+
+
 def rebalanced_class_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, mean age and mean income per class after rebalancing."""
     balanced = sampling.upsample_minority(_clean(spark, folder))
