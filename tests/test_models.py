@@ -96,6 +96,16 @@ def test_class_one_means_distress_when_positives_dominate(spark):
     assert by_class[1] > by_class[0]
 
 
+def test_labels_other_than_one_mean_no_distress(spark):
+    df = _borrowers(spark)
+    odd = df.withColumn("Target", F.when((F.col("Target") == 0) & (F.col("row_id") % 50 == 0), -1).otherwise(F.col("Target")))
+    assert odd.where("Target = -1").count() > 0
+    for trainer in (models.train_logistic, models.train_forest):
+        scored = models.score_with(trainer(odd), odd, "m", 0.5)
+        assert scored.where("Target = -1").count() > 0
+        assert evaluate.auc_value(scored, "m_probability", "Target") > 0.7
+
+
 def test_scoring_plan_has_no_exchange_and_no_python(spark):
     df = _borrowers(spark, n=100)
     lr, rf = models.train_logistic(df), models.train_forest(df)
