@@ -8,10 +8,24 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import functions as F
 
 TABLES = ["borrowers", "borrower_lines", "applications", "reviews", "decision_log"]
 
 
+def copy_with_odd_labels(spark, folder: str, to: str) -> str:
+    """The borrower tables and applications of ``folder``, with made-up export lines whose label is -1."""
+    for t in ("borrowers", "applications"):
+        spark.read.parquet(os.path.join(folder, f"{t}.parquet")).write.parquet(os.path.join(to, f"{t}.parquet"))
+    lines = spark.read.parquet(os.path.join(folder, "borrower_lines.parquet"))
+    odd = spark.range(10**7, 10**7 + 40).select(
+        F.col("id").alias("line_id"), F.lit("made-up.csv").alias("file_name"), (F.col("id") % 100).alias("line_no"),
+        F.concat(F.col("id").cast("string"), F.lit(",-1,0.08,69,1,0.3,2000,5,0,0,0,2")).alias("line"))
+    lines.unionByName(odd.select(*[F.col(f.name).cast(f.dataType) for f in lines.schema])).write.parquet(
+        os.path.join(to, "borrower_lines.parquet"))
+    return to
+
+
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -15,6 +15,7 @@ from riskframe.sources.csv_sink import read_csv, write_csv
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log
 from riskframe.sources.tables import load_table
 from riskframe.streaming.decision_stream import DecisionStream
+from tests.support import copy_with_odd_labels
 
 T0 = dt.datetime(2026, 3, 1, 12)
 SCORED = ("submission_id bigint, application_id bigint, submitted_at timestamp, inputs array<string>, "
@@ -111,3 +112,10 @@ def test_durable_log_over_two_runs(spark, scratch):
     listed = decisions.decision_history(records).orderBy("seq").collect()
     assert [(r.seq, r.origin, r.origin_id) for r in listed] == [(1, "review", "1"), (2, "review", "2")]
     assert decisions.lookup_decision(records, records.select("id").limit(1)).count() == 1
+
+
+def test_release_from_an_export_with_odd_labels(spark, sf001, scratch):
+    folder = copy_with_odd_labels(spark, sf001, scratch)
+    scored = application_reports.retrain_and_score(spark, folder, f"{scratch}/release")
+    assert scored.count() == application_reports.score_applications(spark, folder).count() > 0
+    assert {r.model for r in spark.read.parquet(f"{scratch}/release/test-auc").collect()} == {"logistic", "forest"}
