@@ -15,6 +15,7 @@ from riskframe.plans import decision_reports as decisions
 from riskframe.plans.model_renewal import challenge_models
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import load_table
+from tests.support import copy_with_odd_labels
 
 
 def test_change_day_counts_all_pairs(spark):
@@ -78,6 +79,12 @@ def test_only_better_models_replace_saved_ones(spark, sf01, scratch):
     assert spark.read.parquet(f"{scratch}/models/challenges").count() == 4
 
 
+def test_models_are_challenged_by_exports_with_odd_labels(spark, sf001, scratch):
+    found = challenge_models(spark, copy_with_odd_labels(spark, sf001, scratch), f"{scratch}/models").collect()
+    assert {r.model for r in found} == {"logistic", "forest"}
+    assert all(0 <= r.auc_new <= 1 for r in found)
+
+
 def test_fills_agree_with_regressions_on_the_result(spark):
     # Made-up borrowers whose features depend on each other, with gaps in three of them.
     rng = np.random.default_rng(4)
