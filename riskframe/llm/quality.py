@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.spans import let
+from riskframe.operators.ordering import global_position
 from riskframe.workspace import materialize
 
 #: Share of characters of each kind, as regular expressions.
@@ -135,24 +136,32 @@ class QualityModel:
         return 1 / (1 + F.exp(self.threshold - self.strength(features)) / odds)
 
 
+def quantile(values: DataFrame, column: str, share: float, rows: int) -> float:
+    """The exact quantile of ``column``, which has ``rows`` values, as a number between two of them if need be.
+
+    Only the values near it, about a five-hundredth of all, come together in one task.
+    """
+    near = 0.001 + 1 / rows
+    low, high = values.agg(F.percentile_approx(
+        column, [max(0.0, share - near), min(1.0, share + near)], 10_000)).first()[0]
+    below = values.filter(F.col(column) < low).count()
+    inside = values.filter(F.col(column).between(low, high))
+    others = inside.count() - 1
+    return inside.agg(F.percentile(column, (share * (rows - 1) - below) / others if others else 0.0)).first()[0]
+
+
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, score_at_threshold: float = 0.3,
-    max_labelled: int = 20_000, pairs_per_document: int = 4,
+    documents: DataFrame, labels: DataFrame, score_at_threshold: float = 0.3, pairs_per_document: int = 4,
 ) -> QualityModel:
-    """Fit on ``labels`` (doc_id, quality 0 or 1) of ``documents`` (doc_id, text).
+    """Fit on all ``labels`` (doc_id, quality 0 or 1) of ``documents`` (doc_id, text).
 
-    At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id.  Other labels and ids that are null are left out.  With labels of
-    one kind only there is nothing to rank: every document then gets the same
-    score, above the threshold.
+    Other labels and ids that are null are left out.  With labels of one kind only
+    there is nothing to rank: every document then gets the same score, above the
+    threshold.
     """
-    chosen = (
-        labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
-        .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled)
-    )
-    chosen = materialize(chosen, "labels-chosen")
+    chosen = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("half", half)
+    texts = materialize(documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("half", half), "labels-texts")
     evidence = learn_words(texts)
 
     def by_other_half(text: Column) -> Column:
@@ -165,9 +174,11 @@ def fit_quality_model(
     if not good or not bad:
         return QualityModel([0.0] * len(FEATURES), evidence(()), -1.0, score_at_threshold)
 
-    # Documents meet in draws: each has a few of either kind, chosen by a hash.
+    # Documents meet in draws.  Each kind is dealt out in turn, in the order of a hash, so that
+    # every draw has a few of the rarer kind and every document meets some of the other.
     draws = max(1, min(good, bad) // pairs_per_document)
-    drawn = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(draws)))
+    dealt = global_position(labelled.withColumn("order", F.xxhash64("doc_id", F.lit("draw"))), ["quality", "order", "doc_id"])
+    drawn = dealt.withColumn("draw", F.col("seq") % draws)
     better = drawn.filter("quality = 1").select("draw", "doc_id", F.col("features").alias("better"))
     worse = drawn.filter("quality = 0").select("draw", F.col("features").alias("worse"))
     # The first of a pair wins in half of the pairs, so that both outcomes occur.
@@ -177,11 +188,11 @@ def fit_quality_model(
         first_wins.cast("double").alias("label"),
         array_to_vector(F.zip_with("better", "worse", lambda b, w: (b - w) * sign)).alias("features"),
     )
-    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs.coalesce(8))
+    parts = max(8, max(good, bad) * pairs_per_document // 500_000)
+    fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=50).fit(pairs.coalesce(parts))
     model = QualityModel([float(w) for w in fitted.coefficients], evidence((0, 1)), 0.0, score_at_threshold)
     strengths = labelled.select(model.strength(F.col("features")).alias("strength"))
-    threshold = strengths.agg(F.percentile("strength", bad / (good + bad))).first()[0]
-    return replace(model, threshold=float(threshold))
+    return replace(model, threshold=float(quantile(strengths, "strength", bad / (good + bad), good + bad)))
 
 
 def score_documents(documents: DataFrame, model: QualityModel, name: str = "quality_score") -> DataFrame:
