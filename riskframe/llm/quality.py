@@ -41,6 +41,8 @@ FEATURES = [*CHARACTER_KINDS, "length", "word_length", "distinct_words", "long_w
 WORD_PLACES = 4096
 #: Words rarer than this share of a text say little.
 RARE_WORD = 1e-4
+#: Hashed ids of labelled documents are marked among so many bits, 8 MB.
+ID_BITS = 2**26
 
 
 def word_places(word: Column) -> tuple[Column, Column]:
@@ -50,28 +52,45 @@ def word_places(word: Column) -> tuple[Column, Column]:
         for kind, part in (("word", word), ("ending", F.right(word, F.lit(3)))))
 
 
-def familiar_words(text: Column, evidence: list[float]) -> Column:
-    """Mean evidence of a text's words and their endings."""
+def packed_places(text: Column) -> Column:
+    """Both places of every word of a text, in one int a word."""
+
+    def pack(word: Column) -> Column:
+        whole, ending = word_places(word)
+        return whole * WORD_PLACES + ending
+
+    return F.transform(F.split(F.lower(text), " "), pack)
+
+
+def unpacked(places: Column) -> tuple[Column, Column]:
+    return F.floor(places / WORD_PLACES).cast("int"), places % WORD_PLACES
+
+
+def mean_evidence(words: Column, places: Callable[[Column], tuple[Column, Column]], evidence: list[float]) -> Column:
+    """Mean evidence of ``words`` and their endings, which count at their ``places``."""
     # One text for all numbers, which Spark turns into an array before it runs anything.
     known = F.split(F.lit(",".join(map(str, evidence))), ",").cast("array<double>")
 
     def add(total: Column, word: Column) -> Column:
-        return sum((F.get(known, place) for place in word_places(word)), total)
+        return sum((F.get(known, place) for place in places(word)), total)
+
+    return F.aggregate(words, F.lit(0.0), add) / F.size(words)
 
-    return let(F.split(F.lower(text), " "), lambda words: F.aggregate(words, F.lit(0.0), add) / F.size(words))
+
+def familiar_words(text: Column, evidence: list[float]) -> Column:
+    """Mean evidence of a text's words and their endings."""
+    return let(F.split(F.lower(text), " "), lambda words: mean_evidence(words, word_places, evidence))
 
 
 def learn_words(labelled: DataFrame) -> Callable[[tuple[int, ...]], list[float]]:
-    """Evidence of every place by the halves of ``labelled`` (half, quality, text) to learn from.
+    """Evidence of every place by the halves of ``labelled`` (half, quality, places) to learn from.
 
     It is the logarithm of how much more of a good text than of a bad one falls there.
     """
-    words = F.split(F.lower(F.coalesce("text", F.lit(""))), " ")
     shares = (
-        labelled.select("half", "quality", words.alias("words"))
-        .select("half", "quality", (1.0 / F.size("words")).alias("share"), "words")  # before the words are apart
-        .select("half", "quality", "share", F.explode("words").alias("word"))
-        .select("half", "quality", "share", F.explode(F.array(*word_places(F.col("word")))).alias("place"))
+        labelled.select("half", "quality", (1.0 / F.size("places")).alias("share"), "places")  # before the words are apart
+        .select("half", "quality", "share", F.explode("places").alias("both"))
+        .select("half", "quality", "share", F.explode(F.array(*unpacked(F.col("both")))).alias("place"))
         .groupBy("half", "quality", "place").agg(F.sum("share").alias("share")).collect()
     )  # at most four rows a place
 
@@ -89,32 +108,25 @@ def learn_words(labelled: DataFrame) -> Callable[[tuple[int, ...]], list[float]]
     return evidence
 
 
-def text_features(text: Column, familiar: Callable[[Column], Column]) -> Column:
-    """The features of a text as an array of doubles; null counts as empty.
-
-    ``familiar`` gives the learned one.
-    """
-
-    def features(text: Column) -> Column:
-        size = F.length(text) + 1.0
-        shares = [F.sqrt(F.regexp_count(text, F.lit(kind)) / size) for kind in CHARACTER_KINDS.values()]
-
-        def of_words(words: Column) -> Column:
-            n = F.size(words) + 0.0
-            return F.array(
-                *shares,
-                F.log(size) / 10,
-                F.log(size / n),
-                F.size(F.array_distinct(words)) / n,
-                F.size(F.filter(words, lambda w: F.length(w) > 12)) / n,
-            )
+def written_features(text: Column) -> Column:
+    """How a text is written, as an array of doubles: all features but the learned one."""
+    size = F.length(text) + 1.0
+    shares = [F.sqrt(F.regexp_count(text, F.lit(kind)) / size) for kind in CHARACTER_KINDS.values()]
 
-        def of_lines(lines: Column) -> Column:
-            return F.array(F.size(F.array_distinct(lines)) / (F.size(lines) + 0.0))
+    def of_words(words: Column) -> Column:
+        n = F.size(words) + 0.0
+        return F.array(
+            *shares,
+            F.log(size) / 10,
+            F.log(size / n),
+            F.size(F.array_distinct(words)) / n,
+            F.size(F.filter(words, lambda w: F.length(w) > 12)) / n,
+        )
 
-        return F.concat(let(F.split(text, " "), of_words), let(F.split(text, "\n"), of_lines), F.array(familiar(text)))
+    def of_lines(lines: Column) -> Column:
+        return F.array(F.size(F.array_distinct(lines)) / (F.size(lines) + 0.0))
 
-    return let(F.coalesce(text, F.lit("")), features)
+    return F.concat(let(F.split(text, " "), of_words), let(F.split(text, "\n"), of_lines))
 
 
 @dataclass(frozen=True)
@@ -125,7 +137,9 @@ class QualityModel:
     score_at_threshold: float
 
     def features(self, text: Column) -> Column:
-        return text_features(text, lambda text: familiar_words(text, self.evidence))
+        """The features of a text; null counts as empty."""
+        return let(F.coalesce(text, F.lit("")), lambda text: F.concat(
+            written_features(text), F.array(familiar_words(text, self.evidence))))
 
     def strength(self, features: Column) -> Column:
         return sum((features[i] * w for i, w in enumerate(self.weights)), F.lit(0.0))
@@ -150,6 +164,21 @@ def quantile(values: DataFrame, column: str, share: float, rows: int) -> float:
     return inside.agg(F.percentile(column, (share * (rows - 1) - below) / others if others else 0.0)).first()[0]
 
 
+def likely_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose doc_id isn't in ``labels``.
+
+    A bit stands for each hashed id, so what every task gets to know of the labels has a
+    fixed size.  Ids are compared as texts.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(ID_BITS))
+    marked = labels.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (F.bitmap_bucket_number(place) == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1)
+    return documents.join(F.broadcast(marked), found, "left_semi")
+
+
 def fit_quality_model(
     documents: DataFrame, labels: DataFrame, score_at_threshold: float = 0.3, pairs_per_document: int = 4,
 ) -> QualityModel:
@@ -161,14 +190,16 @@ def fit_quality_model(
     """
     chosen = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
-    texts = materialize(documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("half", half), "labels-texts")
+    # Labels meet what is needed of a text, which is smaller than the text.
+    text = F.coalesce("text", F.lit(""))
+    read = likely_labelled(documents.select("doc_id", "text"), chosen).select(
+        "doc_id", let(text, written_features).alias("written"), packed_places(text).alias("places"))
+    texts = materialize(read.join(chosen, "doc_id").withColumn("half", half), "labels-texts")
     evidence = learn_words(texts)
-
-    def by_other_half(text: Column) -> Column:
-        return F.when(F.col("half") == 0, familiar_words(text, evidence((1,)))).otherwise(familiar_words(text, evidence((0,))))
-
+    by_other_half = F.when(F.col("half") == 0, mean_evidence(F.col("places"), unpacked, evidence((1,)))).otherwise(
+        mean_evidence(F.col("places"), unpacked, evidence((0,))))
     labelled = materialize(
-        texts.select("doc_id", "quality", text_features(F.col("text"), by_other_half).alias("features")), "labels-features")
+        texts.select("doc_id", "quality", F.concat("written", F.array(by_other_half)).alias("features")), "labels-features")
     sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
     good, bad = sizes.get(1, 0), sizes.get(0, 0)
     if not good or not bad:
