@@ -21,7 +21,7 @@ from riskframe.operators.scoring import score_validated
 from riskframe.operators.validate import parse_application_fields, rejected_submissions
 from riskframe.schema import APPLICATIONS_SCHEMA, REVIEWS_SCHEMA
 from riskframe.streaming.scoring_stream import REJECTED_SCHEMA, write_batch_partition
-from riskframe.workspace import path_exists
+from riskframe.workspace import materialize, path_exists
 
 _REVIEW = "review_id bigint, application_id bigint, decided_at timestamp, comments string"
 _SUBMISSION = ("submitted_at timestamp, submission_id bigint, application_id bigint, inputs array<string>, "
@@ -78,9 +78,23 @@ class LiveDecisions:
         write_batch_partition(matches, batch_id, f"{self.work_dir}/matches")
 
     def _matches(self, reviews: DataFrame, scored: DataFrame) -> DataFrame:
-        reviewed = scored.drop("batch_id").join(reviews.select("application_id").distinct(), "application_id", "left_semi")
-        return with_latest_before(
-            reviews.drop("batch_id"), reviewed, "application_id", "decided_at", "submitted_at", "submission_id")
+        """Each review with the latest submission that its reviewer could see.
+
+        It is found by ids and times alone, and its answers then looked up by submission, so
+        that those of a hot application never meet in one task.
+        """
+        applications = materialize(reviews.select("application_id").distinct(), "reviewed-applications")
+        times = scored.select("application_id", "submitted_at", "submission_id").join(
+            applications, "application_id", "left_semi")
+        found = with_latest_before(
+            reviews.drop("batch_id"), times, "application_id", "decided_at", "submitted_at", "submission_id")
+        submissions = scored.select(F.struct(
+            "submitted_at", "submission_id", "application_id", "inputs", "lr", "rf").alias("submission"))
+        same = (F.col("latest.submission_id").eqNullSafe(F.col("submission.submission_id"))
+                & (F.col("latest.application_id") == F.col("submission.application_id"))
+                & (F.col("latest.submitted_at") == F.col("submission.submitted_at")))
+        return found.join(submissions, same).select(
+            *[c for c in found.columns if c != "latest"], F.col("submission").alias("latest"))
 
     def run_available(self) -> None:
         """Process all rows of both streams that are there now, then stop."""

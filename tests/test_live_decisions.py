@@ -9,6 +9,7 @@ from riskframe.operators.as_of import with_latest_before
 from riskframe.plans.decision_reports import live_decision_log
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import load_table
+from riskframe.streaming import live_decisions
 from riskframe.streaming.live_decisions import LiveDecisions
 from tests.test_models import _borrowers
 from tests.test_streaming import APPS_DDL, REVIEWS_DDL, _write
@@ -83,3 +84,21 @@ def test_every_review_with_an_earlier_submission_is_recorded(spark, sf001):
     reviews = {r.review_id: r for r in load_table(spark, sf001, "reviews").collect()}
     assert 0 < len(log) == len({r.review_id for r in log}) < len(reviews)
     assert all(r.decision == reviews[r.review_id].comments for r in log)
+
+
+def test_reviews_are_matched_without_moving_answers(spark, scratch, monkeypatch):
+    moved = []
+
+    def watched(rows, others, *columns):
+        moved.append(others.columns)
+        return with_latest_before(rows, others, *columns)
+
+    monkeypatch.setattr(live_decisions, "with_latest_before", watched)
+    scored = spark.createDataFrame(
+        [(T0 + dt.timedelta(hours=i), i, 7, [f"{i}"], "1.0", "0.0", 0) for i in range(5)],
+        f"{live_decisions._SUBMISSION}, batch_id bigint")
+    reviews = spark.createDataFrame(
+        [(1, 7, T0 + dt.timedelta(hours=2), "ok", 0)], f"{live_decisions._REVIEW}, batch_id bigint")
+    match, = LiveDecisions(spark, None, None, scratch, None, None)._matches(reviews, scored).collect()
+    assert (match.review_id, match.latest.submission_id, match.latest.inputs) == (1, 2, ["2"])
+    assert moved == [["application_id", "submitted_at", "submission_id"]]
