@@ -37,6 +37,25 @@ def latest_submissions(scored: DataFrame) -> DataFrame:
     return latest.select("application_id", "m.submission_id", "m.submitted_at", "m.inputs", "m.lr", "m.rf")
 
 
+def newest_of(scored: DataFrame, applications: DataFrame) -> DataFrame:
+    """The rows of ``scored`` that hold the latest submission of one of ``applications`` (application_id).
+
+    The latest are found by their ids and times alone, and the whole rows then looked up by
+    submission.  So the answers of a hot application, with many submissions, never meet in one task.
+    """
+    newest = (
+        scored.select("application_id", "submitted_at", "submission_id")
+        .join(applications, "application_id", "left_semi")
+        .groupBy("application_id").agg(F.max(F.struct("submitted_at", "submission_id")).alias("m"))
+        .select(F.col("application_id").alias("_application"), F.col("m.submitted_at").alias("_time"),
+                F.col("m.submission_id").alias("_submission"))
+    )
+    return scored.join(
+        newest,
+        (F.col("application_id") == F.col("_application")) & F.col("submission_id").eqNullSafe(F.col("_submission"))
+        & F.col("submitted_at").eqNullSafe(F.col("_time")), "left_semi")
+
+
 def build_decisions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
     """One record per accepted review whose application has a scored submission.
 

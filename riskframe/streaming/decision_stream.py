@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators.decisions import build_decisions, unmatched_reviews
+from riskframe.operators.decisions import build_decisions, newest_of, unmatched_reviews
 from riskframe.operators.validate import rejected_reviews
 from riskframe.schema import REVIEWS_SCHEMA
 from riskframe.sources.decision_log import append_new_decisions, read_decision_log
@@ -87,7 +87,7 @@ class DecisionStream:
         try:
             # Only what concerns these reviews is reduced, however long the history is.
             reviewed = materialize(candidates.select("application_id").distinct(), "reviewed-applications")
-            scored = self.spark.read.parquet(self.scored_path).join(reviewed, "application_id", "left_semi")
+            scored = newest_of(self.spark.read.parquet(self.scored_path), reviewed)
             validated = self.spark.read.parquet(self.validated_path).join(reviewed, "application_id", "left_semi")
             append_new_decisions(build_decisions(candidates, scored), self.log_path)
             unmatched = unmatched_reviews(candidates, validated)

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from riskframe.operators import models, validate
+from riskframe.operators.decisions import newest_of
 from riskframe.operators.scoring import score_validated
 from riskframe.schema import FEATURES
 from riskframe.streaming.decision_stream import DecisionStream
@@ -85,3 +86,11 @@ def test_decision_stream_matches_late_scored_applications(spark, scratch):
     assert stream.unmatched().count() == 0
     assert [r.review_id for r in stream.rejected().collect()] == [3]
     assert log.where(F.col("review_id") == 2).first().submission_id == 2
+
+
+def test_only_the_latest_submission_of_each_application_moves_on(spark):
+    scored = spark.createDataFrame(
+        [(i, i % 3, None if i % 3 == 2 else T0 + dt.timedelta(hours=i // 6), [f"{i}"]) for i in range(30)],
+        "submission_id bigint, application_id bigint, submitted_at timestamp, inputs array<string>")
+    asked = spark.createDataFrame([(0,), (2,), (9,)], "application_id bigint")
+    assert sorted((r.submission_id, r.inputs) for r in newest_of(scored, asked).collect()) == [(27, ["27"]), (29, ["29"])]
