@@ -118,3 +118,26 @@ def test_assemble_features_rejects_nulls(spark):
     df = _borrowers(spark, n=5).withColumn("Age", F.when(F.col("row_id") == 2, None).otherwise(F.col("Age")))
     with pytest.raises(Exception, match="feature is null"):
         features.assemble_features(df).collect()
+
+
+def test_rows_stored_in_one_part_are_dealt_for_fitting(spark):
+    df = _borrowers(spark).crossJoin(spark.range(100)).drop("id").coalesce(1)
+    with models.training_rows(df) as rows:
+        assert rows.rdd.getNumPartitions() == 3
+        assert rows.count() == df.count()
+        shared = models.fit_logistic(rows), models.fit_forest(rows)
+    alone = models.train_logistic(df), models.train_forest(df)
+    assert dict(models.logistic_coefficients(shared[0])) == pytest.approx(dict(models.logistic_coefficients(alone[0])))
+    assert dict(models.forest_importances(shared[1])) == pytest.approx(dict(models.forest_importances(alone[1])))
+
+
+@pytest.mark.parametrize("gap", [None, float("nan")])
+def test_training_rejects_missing_features(spark, gap):
+    df = _borrowers(spark, n=50).withColumn("DebtRatio", F.when(F.col("row_id") == 2, F.lit(gap)).otherwise(F.col("DebtRatio")))
+    with pytest.raises(Exception, match="feature is null"):
+        models.train_logistic(df)
+
+
+def test_training_needs_both_classes(spark):
+    with pytest.raises(ValueError, match="both classes"):
+        models.train_forest(_borrowers(spark, n=50).where("Target = 0"))
