@@ -56,18 +56,26 @@ def newest_of(scored: DataFrame, applications: DataFrame) -> DataFrame:
         & F.col("submitted_at").eqNullSafe(F.col("_time")), "left_semi")
 
 
+def reviewed_submissions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
+    """The latest scored submission of each application with an accepted review, written as a table.
+
+    Submissions are reduced to each application's latest before anything else
+    moves, so that a hot application is one row per task.  Applications that nobody
+    reviewed, usually most of them, are neither written nor moved again.
+    """
+    reviewed = reviews.where(F.col("comments").isNotNull()).select("application_id").distinct()
+    return materialize(latest_submissions(scored).join(reviewed, "application_id", "left_semi"), "latest-submissions")
+
+
 def build_decisions(reviews: DataFrame, scored: DataFrame) -> DataFrame:
     """One record per accepted review whose application has a scored submission.
 
-    Submissions are reduced to each application's latest before anything else
-    moves, so that a hot application is one row per task.  The result is written
-    and joined as a table: Spark can then split the join where many reviews name
-    one application, which it cannot right behind an aggregation.
+    The submissions are joined as a written table: Spark can then split the join where
+    many reviews name one application, which it cannot right behind an aggregation.
     ``decided_at`` falls back to the job's run time when it is null.
     """
     accepted = reviews.where(F.col("comments").isNotNull())
-    latest = materialize(latest_submissions(scored), "latest-submissions")
-    matched = accepted.join(latest, "application_id", "inner")
+    matched = accepted.join(reviewed_submissions(reviews, scored), "application_id", "inner")
     decided = F.coalesce(F.col("decided_at"), F.current_timestamp())
     return matched.select(
         stable_record_id(F.col("review_id")).alias("id"),

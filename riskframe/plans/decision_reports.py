@@ -175,8 +175,9 @@ def decision_history(spark: SparkSession, folder: str, log_path: str | None = No
     log_path = log_path or f"{work}/log"
     import_legacy_job(load_table(spark, folder, "decision_log"), log_path, f"{work}/legacy-quarantine", "1")
     scored_path, status_path = write_scored_and_status(spark, folder, work)
-    scored, status = spark.read.parquet(scored_path), spark.read.parquet(status_path)
-    reviews = load_table(spark, folder, "reviews")
+    status, reviews = spark.read.parquet(status_path), load_table(spark, folder, "reviews")
+    # Both runs find their answers among these few, instead of each among all submissions.
+    scored = decisions.reviewed_submissions(reviews, spark.read.parquet(scored_path))
     early = reviews.where(F.col("decided_at") < F.timestamp_micros(F.lit(MIDDLE_OF_2026_MICROS)))
     record_decisions_job(early, status, scored, log_path, f"{log_path}-quarantine")
     record_decisions_job(reviews, status, scored, log_path, f"{log_path}-quarantine")

@@ -129,3 +129,11 @@ def test_latest_decision_ties_to_larger_review(spark):
     rows = [(1, 10, T0, "a"), (2, 10, T0, "b"), (3, 10, None, "c"), (4, 11, T0, None)]
     out = decisions.latest_decision(spark.createDataFrame(rows, REVIEWS_DDL)).collect()
     assert [(r.application_id, r.review_id, r.reviews) for r in out] == [(10, 2, 2)]
+
+
+def test_only_reviewed_applications_are_written_for_matching(spark):
+    scored = _scored(spark)
+    one = decisions.build_decisions(_reviews(spark), scored).first().application_id
+    assert scored.where(F.col("application_id") != one).count() > 0
+    kept = decisions.reviewed_submissions(_reviews(spark).where(F.col("application_id") == one), scored)
+    assert [r.application_id for r in kept.collect()] == [one]
